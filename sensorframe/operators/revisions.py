@@ -10,7 +10,7 @@ extra shuffle.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +20,26 @@ def revision_number(rev: str = "rev") -> Column:
     return F.substring_index(F.col(rev), "-", 1).try_cast("long")
 
 
-def latest_revision(df: DataFrame, key: str = "doc_id", rev: str = "rev") -> DataFrame:
-    """One row per key: the row of its latest revision."""
+def pick_one(df: DataFrame, key: str, order: Sequence[Column], keep: str = "max") -> DataFrame:
+    """One row per ``key``: the row with the largest (``keep='max'``) or
+    smallest (``keep='min'``) value of the ``order`` columns."""
     cols = df.columns
-    best = F.max(F.struct(revision_number(rev).alias("_n"), F.col(rev).alias("_r"),
-                          F.struct(*cols).alias("_row")))
+    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
+                      F.struct(*cols).alias("_row"))
+    best = F.max(packed) if keep == "max" else F.min(packed)
     return df.groupBy(key).agg(best.alias("_b")).select("_b._row.*")
 
 
-def merge_latest(spark: SparkSession, batch: DataFrame, table_path: str, key: str = "doc_id",
-                 rev: str = "rev", buckets: int = 64) -> None:
-    """Merge ``batch`` into the Parquet table at ``table_path`` keeping, per
-    key, the latest revision.
+def latest_revision(df: DataFrame, key: str = "doc_id", rev: str = "rev") -> DataFrame:
+    """One row per key: the row of its latest revision."""
+    return pick_one(df, key, [revision_number(rev), F.col(rev)], "max")
+
+
+def merge_by_key(spark: SparkSession, batch: DataFrame, table_path: str, key: str,
+                 order: Callable[[], Sequence[Column]], keep: str = "max",
+                 buckets: int = 64) -> None:
+    """Merge ``batch`` into the Parquet table at ``table_path`` keeping one row
+    per key: the one with the largest (or smallest) ``order`` value.
 
     The table is partitioned by a hash bucket of the key. A batch rewrites
     only the buckets it touches (dynamic partition overwrite), each from the
@@ -39,14 +47,15 @@ def merge_latest(spark: SparkSession, batch: DataFrame, table_path: str, key: st
     applying batches in another order, yields the same table.
     """
     bucket = (F.abs(F.xxhash64(F.col(key))) % buckets).cast("int").alias("bucket")
-    incoming = latest_revision(batch, key, rev).withColumn("bucket", bucket)
+    incoming = pick_one(batch, key, order(), keep).withColumn("bucket", bucket)
     cols = [c for c in incoming.columns if c != "bucket"]
     if not path_exists(spark, table_path):
         incoming.repartition("bucket").write.partitionBy("bucket").parquet(table_path)
         return
     touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
     existing = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
-    merged = latest_revision(existing.select(*cols).unionByName(incoming.drop("bucket")), key, rev)
+    merged = pick_one(existing.select(*cols).unionByName(incoming.drop("bucket")), key,
+                      order(), keep)
     # Stage the merged buckets first: a job may not overwrite files it reads.
     staging = f"{table_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     merged.withColumn("bucket", bucket).repartition("bucket").write.parquet(staging)
@@ -55,6 +64,13 @@ def merge_latest(spark: SparkSession, batch: DataFrame, table_path: str, key: st
     remove_path(spark, staging)
 
 
+def merge_latest(spark: SparkSession, batch: DataFrame, table_path: str, key: str = "doc_id",
+                 rev: str = "rev", buckets: int = 64) -> None:
+    """Merge document revisions, newer revisions replacing older ones."""
+    merge_by_key(spark, batch, table_path, key,
+                 lambda: [revision_number(rev), F.col(rev)], "max", buckets)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
