@@ -8,7 +8,7 @@ examination id, so every job sees the same split on any cluster.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     LinearSVC, MultilayerPerceptronClassifier, RandomForestClassifier,
 )
@@ -230,12 +230,19 @@ def cardio_training_loss_history(spark: SparkSession, base: str, C: float = 10.0
     return spark.createDataFrame(rows, schema)
 
 
-def _svm(train: DataFrame, seed: int = 7, dim: int = 512):
+def _svm(train: DataFrame, seed: int = 7, dim: int = 256) -> PipelineModel:
+    """Random Fourier features for the radial kernel, then a linear SVM.
+
+    The mapped training rows are cached, so the NumPy map runs once and not
+    on every optimiser pass.
+    """
     gamma = 1.0 / (len(HEALTH_FEATURES) * max(pooled_variance(train, HEALTH_FEATURES), 1e-12))
     rff = RandomFourierFeatures(inputCol="features", outputCol="rff", gamma=gamma,
                                 numFeatures=dim, inputDim=len(HEALTH_FEATURES), seed=seed)
-    svc = LinearSVC(featuresCol="rff", labelCol="label", regParam=1e-4, maxIter=200)
-    return Pipeline(stages=[rff, svc]).fit(train)
+    mapped = rff.transform(train).select("rff", "label").persist()
+    svc = LinearSVC(featuresCol="rff", labelCol="label", regParam=1e-4, maxIter=60).fit(mapped)
+    mapped.unpersist()
+    return PipelineModel(stages=[rff, svc])
 
 
 def cardio_kernel_svm(spark: SparkSession, base: str) -> DataFrame:
