@@ -36,6 +36,10 @@ def with_range_bucket(df: DataFrame, order_first: str, out: str,
     splits = _range_splits(df, key, ranges)
     tmp = f"{out}_key"
     tagged = df.withColumn(tmp, key)
+    if len(splits) < 3:
+        # No cut points (no values, or one distinct value): a single range.
+        return (tagged.withColumn(out, F.when(F.col(tmp).isNull(), F.lit(-1)).otherwise(F.lit(0)))
+                .drop(tmp))
     bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=out,
                           handleInvalid="keep").transform(tagged)
     return (bucketed

@@ -29,7 +29,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     by: Sequence[str] = ()) -> DataFrame:
     """One row per group with ``n`` and one column ``q<i>`` per probability.
 
-    Groups without valid values do not appear.
+    Groups without valid values do not appear; without grouping columns the
+    single row holds nulls when there are no valid values.
     """
     by = list(by)
     counts = value_counts(df, value, by)
@@ -74,7 +75,7 @@ def boxplot_stats(df: DataFrame, value: str) -> DataFrame:
     row = exact_quantiles(df, value, [0.25, 0.5, 0.75]).first()
     counts = value_counts(df, value)
     x, c = F.col(value), F.col("_cnt")
-    if row is None:
+    if row is None or row["q0"] is None:
         q1 = med = q3 = iqr = None
         lo_fence = hi_fence = None
     else:
