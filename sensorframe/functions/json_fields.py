@@ -44,6 +44,13 @@ def number_at(v: Column, path: str) -> Column:
     return F.when(numeric, F.try_variant_get(leaf, "$", "double"))
 
 
+def starts_as_object(payload: ColumnOrName) -> Column:
+    """True when the text's first non-blank character opens an object; for a
+    payload that parses, this says the value is an object without describing
+    the whole value."""
+    return F.substring(F.trim(col(payload), F.lit(" \t\r\n")), 1, 1) == "{"
+
+
 def payload_reason(payload: ColumnOrName) -> Column:
     """'null_payload', 'not_json', 'not_object' (not an object, or no object
     member ``d``) or 'ok'."""
@@ -51,7 +58,7 @@ def payload_reason(payload: ColumnOrName) -> Column:
     d_is_object = is_object(field(v, "$.d"))
     return (F.when(col(payload).isNull(), F.lit("null_payload"))
             .when(v.isNull(), F.lit("not_json"))
-            .when(~(is_object(v) & d_is_object), F.lit("not_object"))
+            .when(~(starts_as_object(payload) & d_is_object), F.lit("not_object"))
             .otherwise(F.lit("ok")))
 
 

@@ -256,7 +256,7 @@ def cardio_kernel_svm(spark: SparkSession, base: str) -> DataFrame:
 def _mlp(train: DataFrame, seed: int = 1):
     d = len(HEALTH_FEATURES)
     return MultilayerPerceptronClassifier(layers=[d, 5, 50, 2], maxIter=500, seed=seed,
-                                          solver="l-bfgs", tol=1e-6).fit(train)
+                                          solver="l-bfgs", tol=1e-4).fit(train)
 
 
 def _mlp_predictions(spark: SparkSession, base: str) -> DataFrame:
@@ -297,7 +297,9 @@ def cardio_model_comparison(spark: SparkSession, base: str) -> DataFrame:
     sc_train, sc_test = _train_test(scaled_split(spark, base))
     n_raw, n_sc = raw_train.count(), sc_train.count()
     forest_small = RandomForestClassifier(numTrees=50, maxDepth=2, featureSubsetStrategy="sqrt", seed=1)
-    forest_big = RandomForestClassifier(numTrees=1000, maxDepth=10, featureSubsetStrategy="sqrt", seed=1)
+    # Deep forests: a larger node budget per pass cuts the passes over the data.
+    forest_big = RandomForestClassifier(numTrees=1000, maxDepth=10, featureSubsetStrategy="sqrt",
+                                        seed=1, maxMemoryInMB=2048, cacheNodeIds=True)
     plan = [
         ("forest_50_d2", "raw", lambda: forest_small.fit(raw_train), raw_test),
         ("forest_1000_d10", "raw", lambda: forest_big.fit(raw_train), raw_test),
