@@ -67,9 +67,14 @@ def first_delivery(events: DataFrame) -> DataFrame:
 
 def thermostat_alert_counts(spark: SparkSession, base: str) -> DataFrame:
     """Daily safe and critical alert counts and the highest temperature per
-    device, each message counted once (its first delivery)."""
+    device, each message counted once (its first delivery).
+
+    The payload is parsed before the shuffle, so only (msg_id, received_at,
+    temp, device_id) travel to the de-duplication, never the message text.
+    """
     events = read_table(spark, base, EVENTS).select("msg_id", "received_at", "device_id", "payload")
-    once = with_temperature(first_delivery(events)).where(F.col("temp").isNotNull())
+    parsed = with_temperature(events).select("msg_id", "received_at", "temp", "device_id")
+    once = pick_one(parsed, "msg_id", [F.col("received_at")], "min").where(F.col("temp").isNotNull())
     return once.groupBy("device_id", utc_day("received_at").alias("day")).agg(
         F.count_if(F.col("temp") <= SAFE_LIMIT).alias("n_safe"),
         F.count_if(F.col("temp") > SAFE_LIMIT).alias("n_critical"),
