@@ -122,8 +122,8 @@ def shake_kmeans_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def shake_kmeans_agreement(spark: SparkSession, base: str) -> DataFrame:
-    """k-means (13 clusters) against the class: the original swap-tolerant
-    agreement and cluster purity."""
+    """k-means (13 clusters) against the class: the swap-tolerant agreement
+    max(matches, n - matches) / n and cluster purity."""
     docs = labelled(current_docs(spark, base)).persist()
     model = _kmeans(docs)
     pred = model.transform(_features(docs))

@@ -141,6 +141,7 @@ def test_cluster_agreement_golden(spark):
     assert r.agreement == pytest.approx(0.75)
 
 
+# The device payloads below are made up for the test.
 @pytest.mark.parametrize("payload,reason,temp", [
     ('{"d":{"temp":21.5}}', "ok", 21.5),
     ('{"d":{"temp":"21.5"}}', "ok", None),
