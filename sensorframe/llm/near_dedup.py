@@ -9,8 +9,9 @@ full shingle sets.
 Groups of equal sets collapse to one representative first. A band bucket never
 emits all its pairs: each member meets one leader per band, confirmed links
 merge into components, and only members outside the largest component of their
-bucket then meet the rest of it. A pair that is skipped already lies inside one
-component, so no component is lost.
+bucket then meet the rest of it, unless their counts of shared shingles rule a
+link out. Every pair that is skipped lies inside one component or can't be
+linked, so no component is lost.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ from sensorframe.llm.words import hashed_words, mix, shingles
 
 COORDINATES = 180
 MISS = 2e-6  # accepted chance that a pair right at the threshold shares no band
+GROUPS = 16  # hash ranges in which shared shingles are counted
 _BLOCK = 1 << 15
+_RANGES = np.arange(GROUPS, dtype=np.uint64) << np.uint64(64 - GROUPS.bit_length() + 1)
 
 
 def band_rows(similarity: float, coordinates: int = COORDINATES) -> int:
@@ -91,8 +94,10 @@ def _sketch(size: int, rows: int):
                     [docs.slice(part.first, part.count), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None
                                for s in sets], pa.binary()),
-                     pa.ListArray.from_arrays(pa.array(np.cumsum(offsets, dtype=np.int32)), pa.array(keys.ravel()))],
-                    names=["doc_id", "n_shingles", "digest", "bands"])
+                     pa.ListArray.from_arrays(pa.array(np.cumsum(offsets, dtype=np.int32)), pa.array(keys.ravel())),
+                     pa.array([np.diff(np.searchsorted(s, _RANGES), append=len(s)) for s in sets],
+                              pa.list_(pa.int32()))],
+                    names=["doc_id", "n_shingles", "digest", "bands", "ranges"])
     return run
 
 
@@ -108,6 +113,33 @@ def _sets(size: int):
     return run
 
 
+def _shingle_lists(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _sets(size)(batches):
+            lists = [np.frombuffer(v.as_buffer(), np.int64) for v in batch.column("shingles")]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(lists, pa.list_(pa.int64()))],
+                                             names=["id", "shingles"])
+    return run
+
+
+def _shareable(wanted: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """Shingles of each document that any other of them has too, counted in ``GROUPS`` hash ranges.
+
+    Two documents share at most the smaller count of each range. That rules out
+    most pairs of copies that were each edited in places of their own.
+    """
+    group = F.shiftrightunsigned("shingle", 64 - GROUPS.bit_length() + 1)
+    common = [F.coalesce(F.count_if(F.col("group") == g), F.lit(0)).cast("int") for g in range(GROUPS)]
+    shingle_rows = (docs.join(wanted, "doc_id").select(F.col("doc_id").alias("id"), "text")
+                    .mapInArrow(_shingle_lists(size), "id long, shingles array<long>"))
+    alone = (shingle_rows.select("id", F.explode("shingles").alias("shingle"))
+             .groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("docs")).filter("docs = 1")
+             .select("id", group.alias("group")).groupBy("id").agg(F.array(*common).alias("own")))
+    none = F.array(*[F.lit(0)] * GROUPS)
+    return settled(wanted.join(alone, wanted.doc_id == alone.id, "left")
+                   .select("doc_id", F.coalesce("own", none).alias("own")))
+
+
 def _confirm(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,7 +178,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = band_rows(percent / 100)
     sketches = settled(docs.mapInArrow(
-        _sketch(shingle_words, rows), "doc_id long, n_shingles long, digest binary, bands array<long>"))
+        _sketch(shingle_words, rows), "doc_id long, n_shingles long, digest binary, bands array<long>, ranges array<int>"))
 
     classes = sketches.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("rep"))
     members = settled(sketches.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
@@ -167,13 +199,20 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     parts = placed.groupBy("band", "part").agg(F.count("*").alias("size"))
     main = (parts.groupBy("band").agg(F.max_by("part", F.struct("size", "part")).alias("main"),
                                       F.count("*").alias("parts")).filter("parts > 1"))
-    mixed = settled(placed.join(main, "band"))
+    mixed = placed.join(main, "band")
+    own = _shareable(mixed.select("doc_id").distinct(), docs, shingle_words)
+    mixed = settled(mixed.join(own.join(sketches.select("doc_id", "ranges"), "doc_id"), "doc_id").select(
+        "band", "doc_id", "n", "part", "main", *[(F.col("ranges")[g] - F.col("own")[g]).alias(f"c{g}")
+                                                 for g in range(GROUPS)]))
     rest = mixed.filter("part <> main").select("band", F.col("doc_id").alias("a"), F.col("n").alias("an"),
-                                               F.col("part").alias("ap"))
-    others = mixed.select("band", F.col("doc_id").alias("b"), "n", "part", "main")
+                                               F.col("part").alias("ap"),
+                                               *[F.col(f"c{g}").alias(f"a{g}") for g in range(GROUPS)])
+    others = mixed.withColumnRenamed("doc_id", "b")
+    most = sum((F.least(f"a{g}", f"c{g}") for g in range(GROUPS)), F.lit(0))
     met = (rest.join(others, "band")
            .filter((F.col("ap") != F.col("part")) & ((F.col("part") == F.col("main")) | (F.col("a") > F.col("b")))
-                   & (100 * F.least("an", "n") >= percent * F.greatest("an", "n")))
+                   & (100 * F.least("an", "n") >= percent * F.greatest("an", "n"))
+                   & ((100 + percent) * most >= percent * (F.col("an") + F.col("n"))))
            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     late = _confirmed(met.join(led, ["a", "b"], "left_anti"), docs, percent, shingle_words)
 
