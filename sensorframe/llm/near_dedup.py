@@ -201,18 +201,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
                                       F.count("*").alias("parts")).filter("parts > 1"))
     mixed = placed.join(main, "band")
     own = _shareable(mixed.select("doc_id").distinct(), docs, shingle_words)
-    mixed = settled(mixed.join(own.join(sketches.select("doc_id", "ranges"), "doc_id"), "doc_id").select(
-        "band", "doc_id", "n", "part", "main", *[(F.col("ranges")[g] - F.col("own")[g]).alias(f"c{g}")
+    mixed = settled(mixed.join(own.join(sketches.select("doc_id", "ranges", "bands"), "doc_id"), "doc_id").select(
+        "band", "doc_id", "n", "part", "main", "bands", *[(F.col("ranges")[g] - F.col("own")[g]).alias(f"c{g}")
                                                  for g in range(GROUPS)]))
     rest = mixed.filter("part <> main").select("band", F.col("doc_id").alias("a"), F.col("n").alias("an"),
-                                               F.col("part").alias("ap"),
+                                               F.col("part").alias("ap"), F.col("bands").alias("abands"),
                                                *[F.col(f"c{g}").alias(f"a{g}") for g in range(GROUPS)])
     others = mixed.withColumnRenamed("doc_id", "b")
     most = sum((F.least(f"a{g}", f"c{g}") for g in range(GROUPS)), F.lit(0))
     met = (rest.join(others, "band")
            .filter((F.col("ap") != F.col("part")) & ((F.col("part") == F.col("main")) | (F.col("a") > F.col("b")))
                    & (100 * F.least("an", "n") >= percent * F.greatest("an", "n"))
-                   & ((100 + percent) * most >= percent * (F.col("an") + F.col("n"))))
+                   & ((100 + percent) * most >= percent * (F.col("an") + F.col("n")))
+                   & (F.array_min(F.array_intersect("abands", "bands")) == F.col("band")))  # one band tells of a pair
            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     late = _confirmed(met.join(led, ["a", "b"], "left_anti"), docs, percent, shingle_words)
 
