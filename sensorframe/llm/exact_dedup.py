@@ -3,8 +3,9 @@
 Texts are compared after each run of blanks (space and the controls 9 to 13)
 became one space. Spark samples splitters and range-partitions the normalised
 texts, each partition is sorted externally, and one pass compares every text
-in full with the one before it. Splitters are taken from (text, doc_id), so a
-text that holds a large share of all rows spreads over many partitions. Runs
+in full with the one before it. Splitters are taken from (start of the
+text, hash, doc_id): they stay short however long texts are, and a text that
+holds a large share of all rows spreads over many partitions. Runs
 that touch the edge of a partition may go on in the next one; only these, two
 per partition at most, are joined by their digests.
 """
@@ -77,8 +78,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     that repeat a doc_id are returned as often as they came.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), normalised().alias("body"))
+    key = [F.substring("body", 1, 32), F.xxhash64("body")]
     runs = settled(
-        rows.repartitionByRange("body", "doc_id").sortWithinPartitions("body", "doc_id")
+        rows.repartitionByRange(*key, "doc_id").sortWithinPartitions(*key, "body", "doc_id")
         .mapInArrow(_neighbours, _RUNS))
     # A run at an edge has one summary per partition, however many rows it holds.
     edges = (runs.filter("edge").groupBy("text_sha256", "keep_id").agg(F.first("group_size").alias("n"))
