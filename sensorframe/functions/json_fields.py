@@ -1,9 +1,9 @@
 """Strict reading of JSON message payloads.
 
 A payload counts as JSON only when it is exactly one JSON value (surrounding
-white space allowed): ``try_parse_json`` rejects malformed text, raw control
-characters and repeated keys, and a check on the first and last characters
-rejects trailing text after a complete object or array. A field is read as a
+white space allowed). ``try_parse_json`` rejects malformed text, raw control
+characters and repeated keys, but ignores what follows a complete value, so
+the payload is parsed as the only element of an array. A field is read as a
 number only when it holds a JSON number: quoted numbers, null, booleans,
 objects and missing fields give null. Everything runs as JVM expressions.
 """
@@ -20,12 +20,11 @@ _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 def parse_payload(payload: ColumnOrName) -> Column:
     """The payload as a VARIANT, or null when it is not exactly one JSON value."""
-    text = F.trim(col(payload), F.lit(" \t\r\n"))
-    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
-    framed = (F.when(first == "{", last == "}")
-              .when(first == "[", last == "]")
-              .otherwise(F.lit(True)))
-    return F.when(framed, F.try_parse_json(col(payload)))
+    text = col(payload)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    # A text that closes the array itself does not fit into an object as well.
+    closed = text.contains("]") & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNull()
+    return F.when(~closed & field(listed, "$[1]").isNull(), field(listed, "$[0]"))
 
 
 def is_object(v: Column) -> Column:
@@ -67,7 +66,13 @@ def number_text(x: ColumnOrName) -> Column:
     exponent and without a trailing '.0' (20.0 -> '20', 40.5 -> '40.5')."""
     x = col(x)
     s = x.cast("string")
-    plain = F.regexp_replace(F.regexp_replace(
-        x.try_cast("decimal(38,18)").cast("string"), "0+$", ""), "\\.$", "")
     short = F.regexp_replace(s, "\\.0$", "")
-    return F.when(s.contains("E"), plain).otherwise(short)
+    # With an exponent: all digits in a row, and the place of the point among them.
+    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(s, "E", 1), "[-.]", ""), "(?<=.)0+$", "")
+    point = F.substring_index(s, "E", -1).try_cast("int") + 1
+    size = F.length(digits)
+    plain = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+             .when(point >= size, F.concat(digits, F.repeat(F.lit("0"), point - size)))
+             .otherwise(F.concat(F.left(digits, point), F.lit("."), F.right(digits, size - point))))
+    return F.when(x == 0, "0").when(s.contains("E"), F.concat(sign, plain)).otherwise(short)

@@ -97,8 +97,11 @@ def boxplot_stats(df: DataFrame, value: str) -> DataFrame:
 
 def approx_quartiles(df: DataFrame, value: str, by: Sequence[str] = (),
                      accuracy: int = 10000) -> DataFrame:
-    """Approximate quartiles per group with bounded memory (``percentile_approx``)."""
-    x = F.when(is_valid(value), F.col(value))
+    """Approximate quartiles per group with bounded memory (``percentile_approx``).
+
+    Groups without a valid value are left out.
+    """
+    df, x = df.where(is_valid(value)), F.col(value)
     q = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
     return (df.groupBy(*by).agg(F.count(x).alias("n"), q.alias("_q"))
             .select(*by, "n", F.col("_q")[0].cast("double").alias("q1"),

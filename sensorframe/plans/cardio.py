@@ -32,7 +32,7 @@ from sensorframe.operators.sampling import with_split
 from sensorframe.operators.schema import column_profile
 from sensorframe.schema import cardio_csv_schema
 from sensorframe.sources.files import read_delimited, split_rejects
-from sensorframe.sources.tables import read_table
+from sensorframe.sources.tables import read_table, table_path
 
 TABLE = "cardio_records"
 CLEAN_COLUMNS = ["id", "age_year", "gender", "height", "weight", "ap_hi", "ap_lo",
@@ -67,8 +67,8 @@ def clean_from_csv(spark: SparkSession, csv_path: str, out_path: str) -> DataFra
 # ------------------------------------------------------------ profiling
 
 def cardio_column_profile(spark: SparkSession, base: str) -> DataFrame:
-    """Type and count of present values of every raw column, in one pass."""
-    return column_profile(read_table(spark, base, TABLE))
+    """Type and count of present values of every stored column, in one pass."""
+    return column_profile(spark.read.parquet(table_path(base, TABLE)))
 
 
 def cardio_quality_audit(spark: SparkSession, base: str) -> DataFrame:

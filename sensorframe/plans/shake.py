@@ -99,7 +99,7 @@ def shake_tree_predictions(spark: SparkSession, base: str) -> DataFrame:
     pred = (model.transform(_features(test))
             .select("doc_id", "class", F.col("prediction").cast("int").alias("prediction")))
     out = run_dir(spark, "shake_tree_predictions")
-    pred.coalesce(1).write.mode("errorifexists").json(out)
+    pred.repartition(1).write.mode("errorifexists").json(out)
     written = spark.read.schema("doc_id string, class int, prediction int").json(out)
     acc = written.agg(F.avg((F.col("prediction") == F.col("class")).cast("double")).alias("accuracy"))
     return (written.withColumn("_g", F.lit(0))
@@ -117,7 +117,7 @@ def shake_kmeans_predictions(spark: SparkSession, base: str) -> DataFrame:
     model = _kmeans(docs)
     pred = model.transform(_features(docs)).select("doc_id", "class", F.col("cluster").cast("int"))
     out = run_dir(spark, "shake_kmeans_predictions")
-    pred.coalesce(1).write.mode("errorifexists").json(out)
+    pred.repartition(1).write.mode("errorifexists").json(out)
     return spark.read.schema("doc_id string, class int, cluster int").json(out)
 
 
@@ -181,5 +181,5 @@ def shake_spectral_tree(spark: SparkSession, base: str) -> DataFrame:
     pred = (model.transform(spec.where(held))
             .select("class", "k", F.col("prediction").cast("int").alias("prediction")))
     out = run_dir(spark, "shake_spectral_tree")
-    pred.coalesce(1).write.mode("errorifexists").json(out)
+    pred.repartition(1).write.mode("errorifexists").json(out)
     return spark.read.schema("class int, k bigint, prediction int").json(out)

@@ -90,7 +90,10 @@ def model_report(spark: SparkSession, csv_path: str, work: str) -> DataFrame:
     by the sample; lines with a wrong field count or label are set aside.
     """
     rows, rejects = read_sonar_csv(spark, csv_path, keyed=True)
-    rejects.write.mode("errorifexists").parquet(f"{work}/rejects")
+    known = F.coalesce(clean_label("label").isin(*LABEL_CODES), F.lit(False))
+    unlabelled = rows.where(~known).select(F.concat_ws(
+        ",", "sample_id", F.col("features").cast("array<string>"), F.coalesce("label", F.lit(""))).alias("line"))
+    rejects.union(unlabelled).write.mode("errorifexists").parquet(f"{work}/rejects")
     data = _labelled(rows).persist()
     test = hash_below("sample_id", 0.2, 42)
     model = _network().fit(data.where(~test))

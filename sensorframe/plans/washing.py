@@ -15,7 +15,7 @@ from sensorframe.operators.histogram import histograms
 from sensorframe.operators.ordering import first_and_last, row_index
 from sensorframe.operators.quantiles import approx_quartiles, boxplot_stats
 from sensorframe.operators.schema import schema_report as schema_rows
-from sensorframe.sources.tables import read_table
+from sensorframe.sources.tables import read_table, table_path
 
 TABLE = "washing_readings"
 
@@ -35,8 +35,8 @@ def machine_sensor_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def schema_report(spark: SparkSession, base: str) -> DataFrame:
-    """Position, name and type of every column, with column and row counts."""
-    return schema_rows(read_table(spark, base, TABLE))
+    """Position, name and type of every stored column, with column and row counts."""
+    return schema_rows(spark.read.parquet(table_path(base, TABLE)))
 
 
 def temperature_histogram(spark: SparkSession, base: str, bins: int = 10) -> DataFrame:

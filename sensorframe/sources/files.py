@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType
 
+from sensorframe.functions.json_fields import parse_payload
+
 CORRUPT = "_corrupt_record"
 
 
@@ -45,16 +47,21 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType
                     ) -> tuple[DataFrame, DataFrame]:
     """Read JSON lines into ``schema`` with case-insensitive field names.
 
-    Each line is parsed once into a map whose keys are lower-cased, then every
-    declared field is taken by its lower-cased name and cast to its declared
-    type. Lines that are not one JSON object go to the rejects with their text.
+    Each line is parsed into a map, then every declared field is taken by its
+    name in any case and cast to its declared type. Lines that are not one JSON object go to the rejects with their text.
     """
     lines = spark.read.text(path)
     parsed = lines.select(F.col("value").alias("line"),
-                          F.from_json(F.col("value"), "map<string,string>").alias("m"))
-    ok = parsed.where(F.col("m").isNotNull())
-    folded = ok.select(F.transform_keys(F.col("m"), lambda k, v: F.lower(k)).alias("m"))
-    rows = folded.select(*[F.col("m")[f.name.lower()].try_cast(f.dataType).alias(f.name)
-                           for f in schema.fields])
+                          F.when(parse_payload("value").isNotNull(),
+                                 F.from_json(F.col("value"), "map<string,string>")).alias("m"))
+    entries = parsed.where(F.col("m").isNotNull()).select(F.map_entries("m").alias("m"))
+
+    def value(name: str) -> F.Column:
+        """The field of that name; of names that differ only in case, the exact one or else the first."""
+        folded = F.filter("m", lambda e: F.lower(e["key"]) == name.lower())
+        exact = F.filter(folded, lambda e: e["key"] == name)
+        return F.coalesce(F.get(exact, F.lit(0)), F.get(folded, F.lit(0)))["value"]
+
+    rows = entries.select(*[value(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
     rejects = parsed.where(F.col("m").isNull() & (F.trim(F.col("line")) != "")).select("line")
     return rows, rejects

@@ -72,12 +72,11 @@ def stream_table(spark: SparkSession, base: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a file stream with its declared schema.
 
-    The stream watches ``base`` and picks up every Parquet file whose name
-    matches ``<name>.parquet`` or ``<name>*.parquet``, so new files dropped
-    next to the table arrive as new micro-batches.
+    The stream reads every path below ``base`` that matches
+    ``<name>*.parquet``, be it one file or a folder of part files. Files added
+    later, next to the table or in its folder, arrive as new micro-batches.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base)
+    return reader.parquet(f"{base.rstrip('/')}/{name}*.parquet")
