@@ -1,10 +1,9 @@
 """Discrete Fourier transforms of ordered series.
 
-``fourier_series`` runs one FFT per series (``groupBy(keys).applyInPandas``):
-the series is ordered inside its group and transformed with NumPy, which is
-exact (error near 1e-12 against the direct sum) and O(N log N). Each group
-holds one whole series, so it is meant for series of bounded length such as
-recordings or frames; the group size is checked before any data moves.
+``fourier_series`` transforms short series whole, one per group, with NumPy
+(error near 1e-12 against the direct sum, O(N log N)). Series beyond
+``ONE_TASK`` samples are cut up by ``long_fourier_series``, so that no task
+holds more than a part of them.
 
 ``fft_across_axes`` is the per-sample three-point transform across the x, y
 and z axes, written as column arithmetic.
@@ -24,20 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-# The largest series one task transforms in memory (rows of one group).
-MAX_SERIES = 8_000_000
+from sensorframe.operators.long_spectra import long_fourier_series
 
-
-def _check_series_size(df: DataFrame, keys: Sequence[str], limit: int) -> None:
-    biggest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    if biggest is not None and biggest > limit:
-        raise ValueError(
-            f"a series holds {biggest} samples, above the per-task limit of {limit}; "
-            "cut it into frames first")
+# The longest series that one task transforms whole (rows of one group).
+ONE_TASK = 500_000
 
 
 def fourier_series(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-                   values: Sequence[str], max_series: int = MAX_SERIES) -> DataFrame:
+                   values: Sequence[str], one_task: int = ONE_TASK) -> DataFrame:
     """Spectrum of each series: one row per key and frequency ``k`` with
     ``<v>_re`` and ``<v>_im`` for every value column.
 
@@ -45,7 +38,16 @@ def fourier_series(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     null and NaN values count as 0.
     """
     keys, order_by, values = list(keys), list(order_by), list(values)
-    _check_series_size(df, keys, max_series)
+    sizes = df.groupBy(*keys).count()
+    if sizes.filter(F.col("count") > one_task).isEmpty():
+        return _short_series(df, keys, order_by, values)
+    same = [df[key].eqNullSafe(F.col(f"_{key}")) for key in keys]
+    long = sizes.filter(F.col("count") > one_task).select(*[F.col(key).alias(f"_{key}") for key in keys])
+    return _short_series(df.join(long, same, "left_anti"), keys, order_by, values).unionByName(
+        long_fourier_series(df.join(long, same, "left_semi"), keys, order_by, values))
+
+
+def _short_series(df: DataFrame, keys: list[str], order_by: list[str], values: list[str]) -> DataFrame:
     fields = [f for f in df.schema.fields if f.name in keys]
     out_fields = fields + [StructField("k", LongType())]
     for v in values:
