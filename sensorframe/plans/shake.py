@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sensorframe.config import run_dir
 from sensorframe.functions.columns import hash_below, is_valid
 from sensorframe.operators.metrics import cluster_agreement
-from sensorframe.operators.revisions import latest_revision, merge_latest
+from sensorframe.operators.revisions import latest_revision, merge_latest, read_merged
 from sensorframe.operators.spectral import fourier_series
 from sensorframe.sources.files import read_json_lines
 from sensorframe.sources.tables import SCHEMAS, read_table
@@ -63,7 +63,7 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, table_path: str) -> Non
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*COLUMNS)
+    return read_merged(spark, table_path).select(*COLUMNS)
 
 
 def scan_json_documents(spark: SparkSession, path: str, rejects_path: str) -> DataFrame:

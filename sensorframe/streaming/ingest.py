@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.config import run_dir
 from sensorframe.functions.json_fields import number_at, parse_payload, payload_reason
-from sensorframe.operators.revisions import merge_by_key
+from sensorframe.operators.revisions import merge_by_key, read_merged
 from sensorframe.plans.devices import EVENTS
 from sensorframe.sources.tables import SCHEMAS, stream_table
 from sensorframe.streaming.sinks import read_sink, run_available, write_batch
@@ -57,7 +57,7 @@ def start_event_ingest(spark: SparkSession, base: str, out: str,
 
 
 def read_clean_events(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/clean").select(*CLEAN_COLUMNS)
+    return read_merged(spark, f"{out}/clean").select(*CLEAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
@@ -72,16 +72,19 @@ def device_event_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_washing_files(spark: SparkSession, landing: str, table: str, checkpoint: str) -> None:
-    """Append readings from new files in ``landing`` to the table at ``table``,
-    once per reading_id, and stop when the files present are drained."""
+    """Merge readings from new files in ``landing`` into the table at ``table``,
+    once per reading_id, and stop when the files present are drained. Readings
+    seen before are found in the table itself, so the stream keeps no state."""
     stream = (spark.readStream.schema(SCHEMAS["washing_readings"])
               .option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
               .parquet(landing))
-    query = (stream.dropDuplicates(["reading_id"]).writeStream.format("parquet")
-             .option("path", table).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start())
-    run_available(query)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        merge_by_key(spark, batch, table, "reading_id", lambda: [F.col("ts")], "min")
+
+    run_available(stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+                  .trigger(availableNow=True).start())
 
 
 def read_appended(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS["washing_readings"]).parquet(table)
+    return read_merged(spark, table)
