@@ -88,12 +88,22 @@ def standard_scale_array(df: DataFrame, array_col: str, width: int, out: str) ->
     return df.withColumn(out, scaled)
 
 
+BROADCAST_LABELS = 100_000
+
+
 def clean_label(c: str) -> Column:
     """Label trimmed of blanks and upper-cased; empty becomes null."""
     t = F.upper(F.trim(F.col(c)))
     return F.when(t != "", t)
 
 
+def _numbered(df: DataFrame, numbers: DataFrame, label: str) -> DataFrame:
+    """Join a table of label numbers. Few labels are sent to every task, so
+    that rows are not shuffled on a handful of values."""
+    few = numbers.limit(BROADCAST_LABELS + 1).count() <= BROADCAST_LABELS
+    return df.join(F.broadcast(numbers) if few else numbers, label, "inner")
+
+
 def sorted_index(df: DataFrame, label: str, out: str) -> DataFrame:
     """Number the distinct non-null labels 0..K-1 in ascending order.
 
@@ -102,7 +112,7 @@ def sorted_index(df: DataFrame, label: str, out: str) -> DataFrame:
     """
     labels = df.select(label).where(F.col(label).isNotNull()).distinct()
     ranked = labels.withColumn(out, (F.row_number().over(Window.orderBy(label)) - 1).cast("int"))
-    return df.join(ranked, label, "inner")
+    return _numbered(df, ranked, label)
 
 
 def frequency_index(df: DataFrame, label: str, out: str) -> DataFrame:
@@ -110,7 +120,7 @@ def frequency_index(df: DataFrame, label: str, out: str) -> DataFrame:
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     ranked = counts.select(label, (F.row_number().over(
         Window.orderBy(F.col("_n").desc(), F.col(label).asc())) - 1).cast("int").alias(out))
-    return df.join(ranked, label, "inner")
+    return _numbered(df, ranked, label)
 
 
 def one_hot(index: Column, size: Column) -> Column:

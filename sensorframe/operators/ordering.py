@@ -18,7 +18,9 @@ DEFAULT_RANGES = 64
 
 
 def _range_splits(df: DataFrame, key: Column, ranges: int) -> list[float]:
-    """Strictly increasing cut points for ``key`` (at most ``ranges`` ranges)."""
+    """Strictly increasing cut points for ``key``: ``ranges`` ranges, or as many as the
+    session has shuffle partitions if those are more."""
+    ranges = max(ranges, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / ranges for i in range(1, ranges)]
     row = df.agg(F.percentile_approx(key, probs, 10000).alias("b")).first()
     cuts = sorted({float(b) for b in (row["b"] or []) if b is not None})

@@ -15,6 +15,7 @@ from sensorframe.config import run_dir
 from sensorframe.functions.columns import hash_below, utc_day
 from sensorframe.functions.json_fields import number_at, parse_payload, payload_reason
 from sensorframe.operators.features import frequency_index
+from sensorframe.operators.ordering import row_index
 from sensorframe.operators.revisions import pick_one
 from sensorframe.sources.tables import read_table
 
@@ -121,3 +122,30 @@ def device_event_publish(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(
         "reading_id bigint, device_type string, device_id string, event_type string, "
         "format string, payload string").json(out)
+
+
+def device_clock_skew(spark: SparkSession, base: str) -> DataFrame:
+    """Per device, how long after its own clock's time messages reach the broker.
+
+    Each message counts at its first delivery. A clock is off if a message
+    came over a minute before it was published, or none within a minute.
+    Lags are numbered in ranges, so no task holds all lags of a busy device.
+    """
+    events = read_table(spark, base, EVENTS).select("msg_id", "received_at", "published_at", "device_id")
+    first = pick_one(events, "msg_id", [F.col("received_at")], "min")
+    lags = first.select("device_id", ((F.unix_micros("received_at") - F.unix_micros("published_at")) / 1e6).alias("lag"))
+    per_device = lags.groupBy("device_id").agg(
+        F.count("*").alias("n_messages"), F.count("lag").alias("n_lags"), F.count_if(F.col("lag") < 0).alias("n_ahead"),
+        F.min("lag").alias("min_lag"), F.max("lag").alias("max_lag"))
+    placed = row_index(lags.where("lag is not null"), ["lag"], "place", ["device_id"])
+
+    def quantile(share: float, name: str) -> F.Column:
+        at = (F.col("n_lags") - 1) * share
+        near = F.abs(F.col("place") - at)
+        return F.sum(F.when(near < 1, F.col("lag") * (1 - near))).alias(name)
+
+    quantiles = placed.join(per_device.select("device_id", "n_lags"), "device_id").groupBy("device_id").agg(
+        quantile(0.25, "q25_lag"), quantile(0.5, "median_lag"), quantile(0.75, "q75_lag"))
+    return per_device.join(quantiles, "device_id", "left").select(
+        "device_id", "n_messages", "n_lags", "n_ahead", "min_lag", "q25_lag", "median_lag", "q75_lag", "max_lag",
+        ((F.col("min_lag") < -60) | (F.col("min_lag") > 60)).alias("clock_off"))

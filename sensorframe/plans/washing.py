@@ -107,3 +107,18 @@ def positional_pair_correlation(spark: SparkSession, base: str) -> DataFrame:
     hards = row_index(df.where(is_valid("hardness")).select("reading_id", "hardness"),
                       ["reading_id"], "pos").select("pos", "hardness")
     return temps.join(hards, "pos").select("pos", "temperature", "hardness")
+
+
+def washing_machine_daily_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per machine and UTC day: readings, idle share, mean and maximum temperature, voltage sentinels.
+
+    A repeated reading counts once. A reading is idle when its four measurements are all null.
+    """
+    readings = read_table(spark, base, TABLE).dropDuplicates(["reading_id"])
+    idle = F.coalesce("temperature", "hardness", "flowrate", "speed").isNull()
+    day = F.timestamp_seconds(F.floor(F.unix_micros("ts") / 1_000_000))
+    temperature = F.when(is_valid("temperature"), F.col("temperature"))
+    return readings.groupBy("machine_id", F.to_date(F.to_utc_timestamp(day, F.current_timezone())).alias("day")).agg(
+        F.count("*").alias("n_readings"), F.avg(idle.cast("double")).alias("idle_share"),
+        F.avg(temperature).alias("mean_temperature"), F.max(temperature).alias("max_temperature"),
+        F.count_if(F.col("voltage") == -1).alias("n_voltage_sentinel"))
