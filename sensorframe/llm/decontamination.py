@@ -58,7 +58,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) ->
     # More shingles than a similar window may lack, those in fewest items first.
     ranked = listed.groupBy("item_id", "length").agg(
         F.sort_array(F.collect_list(F.struct((-F.col("weight")).alias("rank"), "shingle", "offset"))).alias("all"))
-    most = (F.size("all") * (1 - similarity)).cast("int") + 1
+    most = (F.size("all") * (1 - similarity) + 1e-6).cast("int") + 1
     seeds = (ranked.select("length", F.explode(F.slice("all", 1, most)).alias("s"))
              .select("s.shingle", "s.offset", "length").distinct())
     windows = found(docs, seeds).select(

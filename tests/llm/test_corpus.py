@@ -168,6 +168,14 @@ def test_leaked_items(spark):
     assert got == {(len(ODD) + i, i) for i in range(5)}
 
 
+def test_leaked_items_right_at_the_threshold(spark):
+    items = [" ".join(prose(1000 + i, 14)) for i in range(200)]
+    texts = [" ".join(item.split()[:12]) for item in items]  # 8 of 10 shingles
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in leaked_items(documents(spark, texts), table).collect()}
+    assert got == {(i, i) for i in range(200)}
+
+
 def test_language_of_held_out_texts(spark):
     english = "the weather was fine and they walked along the river with their friends before dinner".split()
     german = "das wetter war schön und sie gingen mit ihren freunden vor dem essen am fluss entlang".split()
