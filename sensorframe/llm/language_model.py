@@ -1,14 +1,17 @@
 """Log-probabilities of texts under a backoff model of words.
 
-The smoothed model is a weighted automaton. Its states are words that start a
-kept word pair; an arc carries the probability of the next word, and where no
-arc fits, the state's failure arc leads to the root, which knows single words.
-One pass over a text carries the state along and adds up log-probabilities.
-
-Word counts cover the whole corpus and stay distributed. The automaton holds
-only words and pairs above a fixed share of all tokens, so its size has a bound
-that no corpus can exceed. Rarer words always leave the root; their counts are
-joined by word and added to the document's sum afterwards.
+The smoothed model is a weighted automaton. Its states are the words seen in
+training; an arc carries the next word, and a state's failure arc leads to the
+root, which knows single words. After a word c, the next word w has the chance
+(n(c, w) + STRENGTH * p(w)) / (n(c) + STRENGTH). Its logarithm is a sum of three
+parts: that of p(w), the failure weight of c, and a gain for a pair seen in
+training. The first two depend on one word each, the gain on the pair.
+
+Counts of words and of word pairs cover the whole corpus and stay distributed.
+Every task knows the words and pairs above a fixed share of all tokens, whose
+number has a bound that no corpus can exceed. All other words are joined by key,
+and all other pairs meet their training count in one exchange by pair. They give
+the same sums, so the shares decide about speed only.
 """
 
 from __future__ import annotations
@@ -18,29 +21,29 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorframe.llm.tables import settled
-from sensorframe.llm.words import hashed_words
+from sensorframe.llm.words import hashed_words, mix
 
-WORD_SHARE = 1e-6     # words the automaton knows: at most 1 / share
-CONTEXT_SHARE = 1e-5  # words that may stand in a pair: at most 1 / share
-PAIR_SHARE = 1e-6     # pairs that become arcs: at most 1 / share
+WORD_SHARE = 1e-6  # words known to every task: at most 1 / share
+PAIR_SHARE = 1e-5  # pairs known to every task: at most 1 / share
+STRENGTH = 100.0   # tokens that the single-word model counts for after every word
+PAIRS_HELD = 4_000_000  # pairs counted at once by a task
 END = np.uint64(0x5EED_0F_7E_47)  # the token after the last word of a text
 
 
 class Automaton(NamedTuple):
-    """Known words in hash order, their counts and log-probabilities, and the weights of arcs."""
+    """Words and pairs known to every task in hash order, with their counts, and the size of the corpus."""
 
     words: np.ndarray
     counts: np.ndarray
-    single: np.ndarray
-    arc_keys: np.ndarray
-    arc_weights: np.ndarray
-    failure: np.ndarray
+    pairs: np.ndarray
+    joint: np.ndarray
     tokens: int
     types: int
+    discount: float
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -95,15 +98,25 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from tally.rows()
 
 
+def _pairs(tokens: np.ndarray) -> np.ndarray:
+    """Hash of each token with the one before it; a text starts after the END of another."""
+    before = np.concatenate(([END], tokens[:-1]))
+    return mix(before * np.uint64(0xD1342543DE82EF95) + tokens)
+
+
 def _count_pairs(words: np.ndarray):
-    """Count pairs of ``words``; a text starts after the END of another."""
+    """Count pairs of ``words``; a pair comes again for every ``PAIRS_HELD`` pairs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = _Tally()
         for batch in batches:
             for _, tokens, _ in _tokens(batch.column("text")):
-                at = _places(words, np.concatenate(([END], tokens)))
-                both = (at[:-1] >= 0) & (at[1:] >= 0)
-                tally.add((at[:-1][both] * len(words) + at[1:][both]).astype(np.uint64))
+                among = _places(words, np.concatenate(([END], tokens))) >= 0
+                kept = _pairs(tokens)[among[:-1] & among[1:]]
+                tally.parts.append(kept)
+                tally.waiting += len(kept)
+                if tally.waiting > PAIRS_HELD:
+                    yield from tally.rows()
+                    tally = _Tally()
         yield from tally.rows()
     return run
 
@@ -115,65 +128,63 @@ def _columns(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], table.column("n").to_numpy()[order]
 
 
-def fit(texts: DataFrame) -> tuple[Automaton, DataFrame, float]:
-    """Count words and pairs of ``texts`` and build the automaton.
+def fit(texts: DataFrame) -> tuple[Automaton, DataFrame]:
+    """Count words and frequent pairs of ``texts``.
 
-    Returns it with the table of all word counts (key, n) and the discount of
-    single words. Words are discounted by a constant estimated from those seen
-    once and twice; the mass freed goes to unseen words. Kept pairs are
-    discounted alike, and failure weights spread the rest over other words.
+    Returns the automaton with the table of all word counts (key, n). Words are discounted by a constant estimated from those seen once
+    and twice; the mass freed goes to unseen words.
     """
     counts = settled(texts.select("text").mapInArrow(_count_words, "key long, n long")
                      .groupBy("key").agg(F.sum("n").alias("n")))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types"),
                        F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
-    tokens = max(total.tokens, 1)
     discount = total.once / (total.once + 2 * total.twice) if total.once and total.twice else 0.5
-    words, seen = _columns(counts.filter(F.col("n") >= WORD_SHARE * tokens))
-    single = np.log10((seen - discount) / tokens)
-
-    contexts = words[seen >= CONTEXT_SHARE * tokens]
-    pairs, joint = _columns(
-        texts.select("text").mapInArrow(_count_pairs(contexts), "key long, n long")
-        .groupBy("key").agg(F.sum("n").alias("n"))
-        .filter((F.col("n") > 1) & (F.col("n") >= PAIR_SHARE * tokens)))
-    place = _places(words, contexts)
-    size = np.uint64(max(len(contexts), 1))
-    first, second = place[(pairs // size).astype(np.int64)], place[(pairs % size).astype(np.int64)]
-    arcs = (joint - 0.5) / seen[first]
-    kept = np.bincount(first, arcs, len(words))
-    covered = np.bincount(first, 10.0 ** single[second], len(words))
-    failure = np.log10(np.maximum(1 - kept, 1e-9) / np.maximum(1 - covered, 1e-9))
-    return (Automaton(words, seen, single, first * len(words) + second, np.log10(arcs),
-                      failure, total.tokens, total.types), counts, discount)
+    words, seen = _columns(counts.filter(F.col("n") >= WORD_SHARE * total.tokens))
+    # A pair is at most as frequent as either of its words.
+    frequent = _columns(counts.filter(F.col("n") >= PAIR_SHARE * total.tokens))[0]
+    pairs, joint = _columns(texts.select("text").mapInArrow(_count_pairs(frequent), "key long, n long")
+                            .groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= PAIR_SHARE * total.tokens))
+    return Automaton(words, seen, pairs, joint, total.tokens, total.types, discount), counts
 
 
 def _traverse(model: Automaton):
+    """Sums over the known words and pairs of each text, and its rare words, each with its pair."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(model.words)
-        arc = dict(zip(model.arc_keys.tolist(), model.arc_weights.tolist())).get
-        # The last entry serves place -1: the root has no failure weight, and rare words are added later.
-        failure, single = np.append(model.failure, 0.0).tolist(), np.append(model.single, 0.0).tolist()
+        chance = (model.counts - model.discount) / max(model.tokens, 1)
+        # The last entry serves place -1: rare words are added later.
         added = np.append(np.log10(model.counts + 1.0), 0.0)
-        start = int(_places(model.words, np.array([END]))[0])
+        alone = np.append(np.log10(chance) + np.log10(STRENGTH / (model.counts + STRENGTH)), 0.0)
+        chance, joint = np.append(chance, 1.0), np.append(model.joint, 0)
         for batch in batches:
             for first, tokens, bounds in _tokens(batch.column("text")):
-                at = _places(model.words, tokens)
-                known, scores, rare = at >= 0, [], []
-                for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                    total, state = 0.0, start
-                    for word in at[a:b].tolist():
-                        weight = arc(state * size + word) if state >= 0 and word >= 0 else None
-                        total += failure[state] + single[word] if weight is None else weight
-                        state = word
-                    scores.append(total)
-                    rare.append(tokens[a:b][~known[a:b]].view(np.int64))
+                at, pairs = _places(model.words, tokens), _pairs(tokens)
+                known = at >= 0
+                seen = np.where(known, joint[_places(model.pairs, pairs)], 0)
+                scores = alone[at] + np.log10(1 + seen / (STRENGTH * chance[at]))
+                rare = np.concatenate(([0], np.cumsum(~known)))[np.append(bounds[:-1], len(tokens))].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, len(scores)), pa.array(np.diff(bounds)),
+                    [*(batch.column(name).slice(first, len(bounds) - 1) for name in ("doc_id", "trained")),
+                     pa.array(np.diff(bounds)),
                      pa.array(np.add.reduceat(known, bounds[:-1], dtype=np.int64)),
-                     pa.array(np.add.reduceat(added[at], bounds[:-1])), pa.array(scores),
-                     pa.array(rare, pa.list_(pa.int64()))],
-                    names=["doc_id", "n_tokens", "known", "added", "total", "rare"])
+                     pa.array(np.add.reduceat(added[at], bounds[:-1])), pa.array(np.add.reduceat(scores, bounds[:-1])),
+                     *(pa.ListArray.from_arrays(pa.array(rare), pa.array(keys[~known].view(np.int64)))
+                       for keys in (tokens, pairs))],
+                    names=["doc_id", "trained", "n_tokens", "known", "added", "total", "rare", "rare_pairs"])
+    return run
+
+
+def _rare_pairs(model: Automaton):
+    """Pairs of each text that end in a known word but are not known themselves, with the word's count."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, tokens, bounds in _tokens(batch.column("text")):
+                at, pairs = _places(model.words, tokens), _pairs(tokens)
+                wanted = np.flatnonzero((at >= 0) & (_places(model.pairs, pairs) < 0))
+                owner = pa.array(first + np.searchsorted(bounds, wanted, "right") - 1)
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(name).take(owner) for name in ("doc_id", "trained")),
+                     pa.array(pairs[wanted].view(np.int64)), pa.array(model.counts[at[wanted]])],
+                    names=["doc_id", "trained", "pair", "seen"])
     return run
 
 
@@ -187,19 +198,32 @@ def log_probabilities(docs: DataFrame, training: Column) -> DataFrame:
     automaton), both as log10. Without training rows both scores are those of
     an empty vocabulary, 0. An empty table gives no rows.
     """
-    model, counts, discount = fit(docs.filter(training))
-    parts = settled(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _traverse(model), "doc_id long, n_tokens long, known long, added double, total double, rare array<long>"))
+    model, counts = fit(docs.filter(training))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                        F.coalesce(training, F.lit(False)).alias("trained"))
+    parts = settled(texts.mapInArrow(
+        _traverse(model), "doc_id long, trained boolean, n_tokens long, known long, added double, total double, "
+                          "rare array<long>, rare_pairs array<long>"))
     tokens, types = model.tokens, model.types
-    unseen = discount * types / tokens if tokens else 1.0
-    rare = (parts.select("doc_id", F.explode("rare").alias("key")).join(counts, "key", "left")
-            .groupBy("doc_id").agg(
-                F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_added"),
-                F.sum(F.log10(F.coalesce((F.col("n") - discount) / max(tokens, 1), F.lit(unseen)))).alias("rare_total")))
+    unseen = model.discount * types / tokens if tokens else 1.0
+    chance = (F.col("n") - model.discount) / max(tokens, 1)
+    words = (parts.select("doc_id", "trained", F.explode(F.arrays_zip("rare", "rare_pairs")).alias("r"))
+             .select("doc_id", "trained", F.col("r.rare").alias("key"), F.col("r.rare_pairs").alias("pair"))
+             .join(counts, "key", "left"))
+    rare = words.groupBy("doc_id").agg(
+        F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_added"),
+        F.sum(F.log10(F.coalesce(chance, F.lit(unseen)))
+              + F.log10(STRENGTH / (F.coalesce("n", F.lit(0)) + STRENGTH))).alias("rare_total"))
+    # A word never seen in training is in no pair.
+    open_pairs = (texts.mapInArrow(_rare_pairs(model), "doc_id long, trained boolean, pair long, seen long")
+                  .union(words.filter("n is not null").select("doc_id", "trained", "pair", F.col("n").alias("seen"))))
+    joint = F.count_if("trained").over(Window.partitionBy("pair"))
+    gain = F.log10(1 + F.col("joint") * max(tokens, 1) / (STRENGTH * (F.col("seen") - model.discount)))
+    gains = open_pairs.withColumn("joint", joint).groupBy("doc_id").agg(F.sum(gain).alias("gain"))
     zero = F.lit(0.0)
-    return parts.join(rare, "doc_id", "left").select(
+    return parts.join(rare, "doc_id", "left").join(gains, "doc_id", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("added") + F.coalesce("rare_added", zero)
          - F.col("n_tokens") * float(np.log10(tokens + types + 1))).alias("base_score"),
-        (F.col("total") + F.coalesce("rare_total", zero)).alias("score"))
+        (F.col("total") + F.coalesce("rare_total", zero) + F.coalesce("gain", zero)).alias("score"))

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sensorframe.llm import language_model
 from sensorframe.llm.components import components
 from sensorframe.llm.decontamination import leaked_items
 from sensorframe.llm.exact_dedup import exact_duplicates
@@ -136,6 +137,28 @@ def test_log_probabilities_count_and_sum_up(spark):
     assert sum(got[i].score for i in held_out) > sum(got[i].base_score for i in held_out)
 
 
+@pytest.mark.parametrize("share", [1e-6, 0.004, 1.0])
+def test_log_probabilities_use_every_pair(spark, monkeypatch, share):
+    monkeypatch.setattr(language_model, "WORD_SHARE", share)
+    monkeypatch.setattr(language_model, "PAIR_SHARE", share)
+    rng = random.Random(6)
+    texts = [*ODD, *(" ".join(f"w{int(rng.paretovariate(0.6)) % 900}" for _ in range(50)) for _ in range(70))]
+    got = {r.doc_id: r.score for r in log_probabilities(documents(spark, texts), F.col("doc_id") % 7 != 2).collect()}
+    words, pairs = Counter(), Counter()
+    for i, t in enumerate(texts):
+        if i % 7 != 2:
+            own = [*tokens(t), "\n"]
+            words.update(own)
+            pairs.update(zip(["\n", *own], own))
+    total, once, twice = sum(words.values()), *(sum(n == k for n in words.values()) for k in (1, 2))
+    discount, strength = once / (once + 2 * twice), language_model.STRENGTH
+    for i, t in enumerate(texts):
+        own = [*tokens(t), "\n"]
+        want = sum(math.log10((pairs[c, w] + strength * ((words[w] - discount) if words[w] else discount * len(words)) / total)
+                              / (words[c] + strength)) for c, w in zip(["\n", *own], own))
+        assert got[i] == pytest.approx(want)
+
+
 def test_personal_data_positions(spark):
     texts = [*ODD, "😀 write to ann@example.com, or bob@mail.example.org.", "10.0.0.1 and 10.0.0.999 é 010.1.1.255",
              "card 4111 1111 1111 1111 not 4111 1111 1111 1112", "call +1 (415) 555-2671 now"]
