@@ -9,12 +9,13 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sensorframe.llm import language_model
+from sensorframe.llm import language_model, licenses
 from sensorframe.llm.components import components
 from sensorframe.llm.decontamination import leaked_items
 from sensorframe.llm.exact_dedup import exact_duplicates
@@ -180,6 +181,22 @@ def test_licence_notices(spark):
     assert got == {(len(ODD), "MIT"), (len(ODD) + 1, "Apache-2.0")}
 
 
+def test_whole_licences_and_headers(spark):
+    filler = " ".join(prose(1, 300))
+    folder = Path(licenses.__file__).with_name("license_texts")
+    whole = {path.stem: path.read_text("utf-8") for path in folder.glob("*.txt")}
+    gnu = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} "
+           "Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n"
+           "# (at your option) any later version.\n")
+    texts = {**{f"{filler}\n{text}\n{filler}": name for name, text in whole.items()},
+             f'{filler} Licensed under the Apache License, Version 2.0 (the "License"); {filler}': "Apache-2.0",
+             f"{filler} Released under the MIT License {filler}": "MIT",
+             gnu.format("General", 3) + filler: "GPL-3.0", gnu.format("General", 2) + filler: "GPL-2.0",
+             gnu.format("Lesser General", 3) + filler: "LGPL-3.0", gnu.format("Affero General", 3) + filler: "AGPL-3.0"}
+    got = {(r.doc_id, r.license) for r in license_notices(documents(spark, list(texts)), notices(spark)).collect()}
+    assert len(whole) == 11 and got == set(enumerate(texts.values()))
+
+
 def test_leaked_items(spark):
     items = [" ".join(prose(100 + i, 20 + i)) for i in range(10)] + ["too short", None]
     edited = items[4].split()
