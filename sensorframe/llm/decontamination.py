@@ -44,7 +44,8 @@ def leaked_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) ->
 
     ``docs`` needs ``doc_id`` (unique) and ``text``, ``items`` needs ``item_id``
     and ``text``; other columns are ignored. A shingle weighs 1 divided by the
-    number of items that hold it. Returns one row per document and item whose
+    number of items that hold it; one that no item holds weighs as much as the
+    compared item's shingles on average. Returns one row per document and item whose
     similarity reaches the threshold: doc_id, item_id, similarity (best window)
     and position (its first word, from 0). Null and empty texts match nothing,
     nor do items of fewer than five words. Empty tables give no rows.
@@ -53,26 +54,29 @@ def leaked_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) ->
         "item_id", F.size("words").alias("length"), F.posexplode(shingles(F.col("words"))).alias("offset", "shingle"))
     listed = listed.groupBy("item_id", "length", "shingle").agg(F.min("offset").alias("offset"))
     weights = settled(listed.groupBy("shingle").agg((1 / F.count("*")).alias("weight")))
-    listed = settled(listed.join(weights, "shingle"))
+    listed = listed.join(weights, "shingle")
+    # Items of one length and mean weight are looked for in the same windows.
+    means = listed.groupBy("item_id").agg(F.round(F.avg("weight"), 9).alias("mean"))
+    listed = settled(listed.join(means, "item_id"))
 
     # More shingles than a similar window may lack, those in fewest items first.
-    ranked = listed.groupBy("item_id", "length").agg(
+    ranked = listed.groupBy("item_id", "length", "mean").agg(
         F.sort_array(F.collect_list(F.struct((-F.col("weight")).alias("rank"), "shingle", "offset"))).alias("all"))
     most = (F.size("all") * (1 - similarity) + 1e-6).cast("int") + 1
-    seeds = (ranked.select("length", F.explode(F.slice("all", 1, most)).alias("s"))
-             .select("s.shingle", "s.offset", "length").distinct())
+    seeds = (ranked.select("length", "mean", F.explode(F.slice("all", 1, most)).alias("s"))
+             .select("s.shingle", "s.offset", "length", "mean").distinct())
     windows = found(docs, seeds).select(
-        "doc_id", F.greatest(F.col("position") - F.col("offset"), F.lit(0)).alias("start"), "length").distinct()
+        "doc_id", F.greatest(F.col("position") - F.col("offset"), F.lit(0)).alias("start"), "length", "mean").distinct()
 
-    key = ["doc_id", "start", "length"]
+    key = ["doc_id", "start", "length", "mean"]
     content = settled(window_shingles(docs, windows).join(sized(weights), "shingle", "left")
-                      .withColumn("weight", F.coalesce("weight", F.lit(1.0))))
+                      .withColumn("weight", F.coalesce("weight", "mean")))
     prints = content.groupBy(*key).agg(F.sum("weight").alias("mass"), *_fingerprint_blocks())
-    known = listed.groupBy("item_id", "length").agg(F.sum("weight").alias("item_mass"), *_fingerprint_blocks())
+    known = listed.groupBy("item_id", "length", "mean").agg(F.sum("weight").alias("item_mass"), *_fingerprint_blocks())
     block = F.posexplode(_blocks()).alias("block", "value")
     near = (prints.select(*key, "mass", _fingerprint().alias("print"), block)
-            .join(sized(known.select("item_id", "length", "item_mass", _fingerprint().alias("item_print"), block)),
-                  ["length", "block", "value"])
+            .join(sized(known.select("item_id", "length", "mean", "item_mass", _fingerprint().alias("item_print"), block)),
+                  ["length", "mean", "block", "value"])
             .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
             .select(*key, "item_id", "mass", "item_mass").distinct())
     shared = F.sum("weight")

@@ -38,11 +38,12 @@ def found(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def window_shingles(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Distinct shingles of windows (doc_id, start from 0, length), one row each."""
-    listed = settled(windows.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("at")))
+    """Distinct shingles of windows (doc_id, start from 0, length and further columns), one row each."""
+    of = [name for name in windows.columns if name != "doc_id"]
+    listed = settled(windows.groupBy("doc_id").agg(F.collect_set(F.struct(*of)).alias("at")))
     # Few documents have a window; where their ids fit into memory, no other text is moved.
     texts = docs.join(sized(listed.select("doc_id")), "doc_id", "left_semi").select("doc_id", words().alias("words"))
     inside = F.slice("words", F.col("w.start") + 1, F.col("w.length"))
     return (texts.join(listed, "doc_id").select("doc_id", "words", F.explode("at").alias("w"))
-            .select("doc_id", "w.start", "w.length", inside.alias("inside"))
-            .select("doc_id", "start", "length", F.explode(F.array_distinct(shingles(F.col("inside")))).alias("shingle")))
+            .select("doc_id", "w.*", inside.alias("inside"))
+            .select("doc_id", *of, F.explode(F.array_distinct(shingles(F.col("inside")))).alias("shingle")))

@@ -208,6 +208,20 @@ def test_leaked_items(spark):
     assert got == {(len(ODD) + i, i) for i in range(5)}
 
 
+def test_edited_items_that_repeat_or_share_passages(spark):
+    item, shared = prose(1, 59, 10**6), prose(2, 30, 10**6)
+    others = [shared + prose(10 + i, 30, 10**6) for i in range(4)]
+    texts = []
+    for words in (item, others[0]):
+        edited = [*words]
+        edited[len(shared) // 2 if words is not item else 29] = "changed"
+        texts.append(" ".join([*prose(5, 100), *edited, *prose(6, 100)]))
+    table = spark.createDataFrame(list(enumerate(map(" ".join, [item, item, *others]))), "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.similarity for r in leaked_items(documents(spark, texts), table).collect()}
+    assert set(got) == {(0, 0), (0, 1), (1, 2)}
+    assert got[0, 0] == pytest.approx(50 / 60)
+
+
 def test_leaked_items_right_at_the_threshold(spark):
     items = [" ".join(prose(1000 + i, 14)) for i in range(200)]
     texts = [" ".join(item.split()[:12]) for item in items]  # 8 of 10 shingles
