@@ -21,7 +21,7 @@ from sensorframe.llm.words import hashed_words, mix
 
 CONFIRMED = 6_000    # most toxic texts learned from
 UNLABELLED = 12_000  # most unlabelled texts learned from
-STEMS = (4, 5, 6)    # a word's first bytes, so that inflected forms meet
+STEMS = (4, 5, 6)    # a word's first bytes, so that inflected forms meet; shorter words count whole
 BUCKETS = 1 << 20
 
 
@@ -30,8 +30,9 @@ def stems(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for part in hashed_words(texts):
         of = np.repeat(np.arange(part.count), np.diff(part.bounds))
         found, owners = [], []
-        for length in STEMS:
-            long = part.ends - part.starts >= length
+        sizes = part.ends - part.starts
+        for length in range(1, STEMS[-1] + 1):
+            long = sizes >= length if length in STEMS else sizes == length
             code = np.full(int(long.sum()), length, np.uint64)
             for k in range(length):
                 code = (code << np.uint64(8)) | part.data[part.starts[long] + k]
@@ -44,20 +45,41 @@ def _softplus_slope(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def fit(toxic: tuple, unlabelled: tuple, prior: float, steps: int = 600, rate: float = 0.1,
+def occurrences(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """In how many of all texts each stem occurs, and the number of texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, texts = np.zeros(BUCKETS, np.int64), 0
+        for batch in batches:
+            texts += batch.num_rows
+            for _, values, _ in stems(batch.column("text")):
+                counts += np.bincount(values, minlength=BUCKETS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, BUCKETS)), pa.array(np.append(counts[used], texts))],
+                                         names=["stem", "n"])
+
+    # At most one row for each bucket, and one for the number of texts.
+    rows = docs.select("text").mapInArrow(run, "stem long, n long").groupBy("stem").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(BUCKETS + 1, np.int64)
+    counts[rows.column("stem").to_numpy()] = rows.column("n").to_numpy()
+    return counts[:-1], int(counts[-1])
+
+
+def fit(toxic: tuple, unlabelled: tuple, everywhere: tuple, prior: float, steps: int = 600, rate: float = 0.1,
         penalty: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights of all buckets and the intercept, by Adam on the non-negative risk.
 
     Only stems that make a text toxic with a chance of three in four, and occur in one
-    of 200 toxic texts, get a weight; long clean texts add up no noise.
+    of 200 toxic texts, get a weight; long clean texts add up no noise. The chance
+    comes from ``everywhere``, the counts in all texts, as a sample holds too few
+    toxic texts where these are rare.
     """
     (pv, pb), (uv, ub) = toxic, unlabelled
     n_p, n_u = len(pb) - 1, len(ub) - 1
-    in_p, in_u = (np.bincount(v, minlength=BUCKETS) for v in (pv, uv))
+    in_p, (in_all, n_all) = np.bincount(pv, minlength=BUCKETS), everywhere
     weights = np.zeros(BUCKETS)
     if not n_p or not n_u:
         return weights, -10.0
-    chosen = np.flatnonzero((in_p >= max(3, 0.005 * n_p)) & (prior * in_p / n_p > 0.75 * (in_u + 0.5) / n_u))
+    chosen = np.flatnonzero((in_p >= max(3, 0.005 * n_p)) & (prior * in_p / n_p > 0.75 * in_all / n_all))
     place = np.full(BUCKETS, len(chosen))
     place[chosen] = np.arange(len(chosen))
 
@@ -83,7 +105,7 @@ def fit(toxic: tuple, unlabelled: tuple, prior: float, steps: int = 600, rate: f
             grad = -clean
         else:
             grad = clean - slope(pf, po, _softplus_slope(-gp)) * prior / n_p
-        grad[:-1] += penalty * w[:-1]
+        grad[:-1] += penalty * prior * w[:-1]
         mean = 0.9 * mean + 0.1 * grad
         square = 0.999 * square + 0.001 * grad ** 2
         w -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
@@ -105,7 +127,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, training: Column) -> DataFrame:
     prior = known.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
     pv, pb, _ = sample(docs, labels, training & (F.col("toxic") == 1), CONFIRMED, "toxic", stems)
     uv, ub, _ = sample(docs, labels, training, UNLABELLED, "toxic", stems)
-    weights, intercept = fit((pv, pb), (uv, ub), min(max(prior, 1e-4), 0.9999))
+    weights, intercept = fit((pv, pb), (uv, ub), occurrences(docs), min(max(prior, 1e-9), 0.9999))
     weights = weights.astype(np.float32)
 
     def score(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -254,6 +254,17 @@ def test_classifiers_on_held_out_texts(spark, operator, column, marked, flag):
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in got.values())
 
 
+def test_rare_toxic_texts_with_rare_and_short_words(spark):
+    # Insults made up for the test; each stands in a few of 20 toxic texts among 10,000.
+    insults = ["vile", "rotter", "oaf", "git"]
+    toxic = {i * 500 + 1: f"you {insults[i % 4]}" for i in range(20)}
+    texts = [" ".join([*prose(i, 12), toxic.get(i, "")]) for i in range(10_000)]
+    labels = spark.createDataFrame([(i, int(i in toxic)) for i in range(10_000)], "doc_id long, toxic int")
+    held_out = [i for i in toxic if i > 8_000]
+    got = toxicity(documents(spark, texts), labels, F.col("doc_id") <= 8_000).filter("predicted = 1").collect()
+    assert {r.doc_id for r in got} == set(toxic) and held_out
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
