@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs over the tables ``documents``, ``labels`` and ``benchmark``."""
+"""Ready-made corpus jobs over the tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from sensorframe.llm.personal_data import KINDS, personal_data
 from sensorframe.llm.quality import quality
 from sensorframe.llm.tables import fold, read_corpus
 from sensorframe.llm.toxicity import toxicity
+from sensorframe.llm.whitening import whiten
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
@@ -91,3 +92,9 @@ def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, KINDS), F.sha2(places(strict), 256).alias("base_sha256"),
                         places(F.col("found")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding on its eight leading components, scaled to unit variance."""
+    white = whiten(read_corpus(spark, base, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
