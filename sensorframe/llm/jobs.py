@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorframe.llm.collocations import collocations
 from sensorframe.llm.decontamination import leaked_items
 from sensorframe.llm.exact_dedup import exact_duplicates
 from sensorframe.llm.language import languages
@@ -98,3 +99,8 @@ def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """Every embedding on its eight leading components, scaled to unit variance."""
     white = whiten(read_corpus(spark, base, "embeddings"))
     return white.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def language_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations(read_corpus(spark, base, "documents"), least=100, best=2000)

@@ -19,8 +19,8 @@ SLICE_BYTES = 1 << 20  # text handled at once; longer texts are handled whole
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _KEEP = np.arange(256, dtype=np.uint8)
-_BLANK = np.zeros(256, dtype=bool)
-_BLANK[[32, 9, 10, 11, 12, 13]] = True
+BLANK = np.zeros(256, dtype=bool)
+BLANK[[32, 9, 10, 11, 12, 13]] = True
 _BASE = 0x9E3779B97F4A7C15 | 1
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -80,15 +80,15 @@ def slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def hashed_words(texts: pa.Array, lower: bool = True) -> Iterator[Words]:
-    """Hash every word of every text, slice by slice."""
+def hashed_words(texts: pa.Array, lower: bool = True, blank: np.ndarray = BLANK) -> Iterator[Words]:
+    """Hash every word of every text, slice by slice. ``blank`` tells for each byte whether it parts words."""
     data, offsets = buffers(texts)
     fold = _LOWER if lower else _KEEP
     for first, last in slices(offsets):
         part = fold[data[offsets[first]:offsets[last]]]
         edges = offsets[first:last + 1] - offsets[first]
         word = np.zeros(len(part) + 2, bool)
-        word[1:-1] = ~_BLANK[part]
+        word[1:-1] = ~blank[part]
         opens = word[1:-1] & ~word[:-2]
         inner = edges[(edges > 0) & (edges < len(part))]
         opens[inner] = word[1:-1][inner]
@@ -102,6 +102,19 @@ def hashed_words(texts: pa.Array, lower: bool = True) -> Iterator[Words]:
         yield Words(first, last - first, hashes, np.searchsorted(starts, edges), part, starts, ends)
 
 
+def tallies(keys: Iterator[np.ndarray], held: int = 4_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct keys in order, with their counts, for about every ``held`` keys."""
+    parts, waiting = [], 0
+    for part in keys:
+        parts.append(part)
+        waiting += len(part)
+        if waiting >= held:
+            yield np.unique(np.concatenate(parts), return_counts=True)
+            parts, waiting = [], 0
+    if waiting:
+        yield np.unique(np.concatenate(parts), return_counts=True)
+
+
 def shingles(words: np.ndarray, size: int = 5) -> np.ndarray:
     """Sorted distinct hashes of ``size``-word shingles; a shorter text is one shingle."""
     if not len(words):
