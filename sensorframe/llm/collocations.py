@@ -28,6 +28,7 @@ from sensorframe.llm.words import BLANK, Words, hashed_words, mix, tallies
 LONGEST = 5        # words of a phrase
 BITMAP_BITS = 27   # the bitmap of frequent words and pairs takes 2^27 bits, 16 MB
 TOP_GROUPS = 64    # parts in which each language's best phrases are sought first
+LANGUAGES_SENT = 100_000  # totals of so many languages at most go to every task; more are joined by key
 WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
 
 _BREAK = np.zeros(256, dtype=bool)
@@ -159,6 +160,8 @@ def collocations(docs: DataFrame, least: int = 100, best: int = 2000) -> DataFra
                     _text(F.slice("words", F.lit(1), cut)).alias("first"),
                     _text(F.slice("words", cut + 1, size - cut)).alias("rest")))
     totals = counts.filter(size == 0).select("lang", F.col("f").alias("n"))
+    if totals.count() <= LANGUAGES_SENT:
+        totals = F.broadcast(totals)
     parts = (cuts.join(phrases.select("lang", F.col("phrase").alias("first"), F.col("f").alias("l")), ["lang", "first"])
              .join(phrases.select("lang", F.col("phrase").alias("rest"), F.col("f").alias("r")), ["lang", "rest"])
              .join(totals, "lang"))

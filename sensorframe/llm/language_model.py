@@ -1,17 +1,17 @@
 """Log-probabilities of texts under a backoff model of words.
 
-The smoothed model is a weighted automaton. Its states are the words seen in
-training; an arc carries the next word, and a state's failure arc leads to the
-root, which knows single words. After a word c, the next word w has the chance
-(n(c, w) + STRENGTH * p(w)) / (n(c) + STRENGTH). Its logarithm is a sum of three
-parts: that of p(w), the failure weight of c, and a gain for a pair seen in
-training. The first two depend on one word each, the gain on the pair.
-
-Counts of words and of word pairs cover the whole corpus and stay distributed.
-Every task knows the words and pairs above a fixed share of all tokens, whose
-number has a bound that no corpus can exceed. All other words are joined by key,
-and all other pairs meet their training count in one exchange by pair. They give
-the same sums, so the shares decide about speed only.
+The smoothed model is a weighted automaton. Its states are the runs of up to
+``order`` - 1 words seen in training, an arc carries the next word, and a
+state's failure arc leads to the state without the oldest word, at a weight.
+After a context c, the next word w has the chance
+(n(c w) + STRENGTH * p(w after shorter c)) / (n(c) + STRENGTH).
+
+All runs of words seen in training count, however rare. No key travels once per
+occurrence: a task gathers about a million tokens in a chunk and sends the
+chunk's distinct runs in sorted order, cut into hash ranges. The task of a range
+adds up the training counts and answers in the same order. With its answers a
+chunk holds every state and arc that its texts can reach, and one pass over its
+tokens scores them. Common runs come once per chunk, so no range is hot.
 """
 
 from __future__ import annotations
@@ -21,209 +21,186 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe.llm.tables import settled
 from sensorframe.llm.words import hashed_words, mix
 
-WORD_SHARE = 1e-6  # words known to every task: at most 1 / share
-PAIR_SHARE = 1e-5  # pairs known to every task: at most 1 / share
-STRENGTH = 100.0   # tokens that the single-word model counts for after every word
-PAIRS_HELD = 4_000_000  # pairs counted at once by a task
+ORDER = 3               # words of the longest run
+STRENGTH = 100.0        # tokens that a shorter context counts for
+CHUNK_TOKENS = 1 << 20  # tokens that share one automaton
+RANGE_BYTES = 1 << 23   # bytes of text per hash range
 END = np.uint64(0x5EED_0F_7E_47)  # the token after the last word of a text
 
+_NEXT = np.uint64(0xD1342543DE82EF95)
+_ROWS = {"chunk": pa.int64(), "part": pa.int32(), "span": pa.int64(), "size": pa.int64(), "keys": pa.binary(),
+         "seen": pa.binary(), "doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()), "tokens": pa.int64(),
+         "types": pa.int64(), "once": pa.int64(), "twice": pa.int64()}
+_COLUMNS = ("chunk long, part int, span long, size long, keys binary, seen binary, doc_ids array<long>, "
+            "lengths array<long>, tokens long, types long, once long, twice long")
 
-class Automaton(NamedTuple):
-    """Words and pairs known to every task in hash order, with their counts, and the size of the corpus."""
 
-    words: np.ndarray
-    counts: np.ndarray
-    pairs: np.ndarray
-    joint: np.ndarray
-    tokens: int
-    types: int
-    discount: float
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 in as few bytes as the largest needs, compressed."""
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T)
+    return bytes([width]) + (pa.compress(planes, codec="zstd", asbytes=True) if len(values) else b"")
 
 
-def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Word hashes of each slice of texts with an END after every text, and the texts' bounds."""
-    for part in hashed_words(texts):
-        tokens = np.insert(part.hashes, part.bounds[1:], END)
-        yield part.first, tokens, part.bounds + np.arange(part.count + 1)
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    """The ``size`` numbers that ``packed`` was given, as unsigned 64-bit ones."""
+    out = np.zeros((size, 8), np.uint8)
+    if size:
+        planes = pa.decompress(data[1:], decompressed_size=size * data[0], codec="zstd", asbytes=True)
+        out[:, :data[0]] = np.frombuffer(planes, np.uint8).reshape(data[0], size).T
+    return out.view("<u8").ravel()
 
 
-def _places(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Place of each token in the sorted ``words``, or -1."""
-    if not len(words):
-        return np.full(len(tokens), -1)
-    at = np.minimum(np.searchsorted(words, tokens), len(words) - 1)
-    return np.where(words[at] == tokens, at, -1)
+def _table(rows: list[dict]) -> pa.Table:
+    return pa.Table.from_pylist(rows, schema=pa.schema(list(_ROWS.items())))
 
 
-class _Tally:
-    """Counts of 64-bit keys, merged whenever enough new keys have gathered."""
+class _Chunk(NamedTuple):
+    """Tokens of some texts, one after the other, each ending in END."""
 
-    def __init__(self) -> None:
-        self.keys, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.parts: list[np.ndarray] = []
-        self.waiting = 0
+    doc_ids: np.ndarray
+    lengths: np.ndarray
+    tokens: np.ndarray
 
-    def add(self, keys: np.ndarray) -> None:
-        self.parts.append(keys)
-        self.waiting += len(keys)
-        if self.waiting > 4_000_000:
-            self.merge()
+    def runs(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length of run: its key at every token, and where a text is long enough for it.
 
-    def merge(self) -> None:
-        keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.parts]), return_counts=True)
-        both = np.concatenate((self.keys, keys))
-        self.keys, at = np.unique(both, return_inverse=True)
-        self.counts = np.bincount(at, np.concatenate((self.counts, counts)), len(self.keys)).astype(np.int64)
-        self.parts, self.waiting = [], 0
+        A text starts after the END of another, so a run may begin with that.
+        """
+        place = np.arange(len(self.tokens)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
+        before = np.append(END, self.tokens[:-1])
+        key = mix(self.tokens)
+        for size in range(1, order + 1):
+            yield key, place >= size - 2
+            key = mix(np.append(END, key[:-1]) * _NEXT + self.tokens) if size > 1 else mix(before * _NEXT + self.tokens)
 
-    def rows(self) -> Iterator[pa.RecordBatch]:
-        self.merge()
-        for i in range(0, len(self.keys), 100_000):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(self.keys[i:i + 100_000].view(np.int64)), pa.array(self.counts[i:i + 100_000])],
-                names=["key", "n"])
 
+def _chunks(batches: Iterator[pa.RecordBatch], held: int) -> Iterator[tuple[_Chunk, np.ndarray]]:
+    """Chunks of about ``held`` tokens with the training mark of each text."""
+    parts, waiting = [], 0
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tally = _Tally()
-    for batch in batches:
-        for _, tokens, _ in _tokens(batch.column("text")):
-            tally.add(tokens)
-    yield from tally.rows()
-
-
-def _pairs(tokens: np.ndarray) -> np.ndarray:
-    """Hash of each token with the one before it; a text starts after the END of another."""
-    before = np.concatenate(([END], tokens[:-1]))
-    return mix(before * np.uint64(0xD1342543DE82EF95) + tokens)
+    def chunk() -> tuple[_Chunk, np.ndarray]:
+        docs, trained, lengths, tokens = (np.concatenate(c) for c in zip(*parts))
+        return _Chunk(docs, lengths, tokens), trained
 
+    for batch in batches:
+        for part in hashed_words(batch.column("text")):
+            tokens = np.insert(part.hashes, part.bounds[1:], END)
+            ids, trained = (batch.column(c).slice(part.first, part.count).to_numpy(zero_copy_only=False)
+                            for c in ("doc_id", "trained"))
+            parts.append((ids, trained, np.diff(part.bounds) + 1, tokens))
+            waiting += len(tokens)
+            if waiting >= held:
+                yield chunk()
+                parts, waiting = [], 0
+    if parts:
+        yield chunk()
+
+
+def _ask(order: int, spans: int, held: int):
+    """Rows with the distinct runs of each chunk and range, and one with the chunk's tokens."""
+    edges = np.array([i * 2 ** 64 // spans for i in range(spans)], np.uint64)
 
-def _count_pairs(words: np.ndarray):
-    """Count pairs of ``words``; a pair comes again for every ``PAIRS_HELD`` pairs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = _Tally()
-        for batch in batches:
-            for _, tokens, _ in _tokens(batch.column("text")):
-                among = _places(words, np.concatenate(([END], tokens))) >= 0
-                kept = _pairs(tokens)[among[:-1] & among[1:]]
-                tally.parts.append(kept)
-                tally.waiting += len(kept)
-                if tally.waiting > PAIRS_HELD:
-                    yield from tally.rows()
-                    tally = _Tally()
-        yield from tally.rows()
+        first = TaskContext.get().partitionId() << 32
+        for number, (chunk, trained) in enumerate(_chunks(batches, held), first):
+            learned = np.repeat(trained, chunk.lengths)
+            rows = []
+            for size, (keys, whole) in enumerate(chunk.runs(order), 1):
+                found, at = np.unique(keys[whole], return_inverse=True)
+                seen = np.bincount(at, learned[whole], len(found)).astype(np.uint64)
+                cuts = np.append(np.searchsorted(found, edges), len(found))
+                for span in np.flatnonzero(np.diff(cuts)).tolist():
+                    part = slice(cuts[span], cuts[span + 1])
+                    rows.append({"chunk": number, "part": size, "span": span, "size": len(found[part]),
+                                 "keys": packed(np.diff(found[part], prepend=edges[span])), "seen": packed(seen[part])})
+            words, at = np.unique(chunk.tokens, return_inverse=True)
+            rows.append({"chunk": number, "part": 0, "span": number % spans, "size": len(words),
+                         "keys": packed(np.diff(words, prepend=np.uint64(0))), "seen": packed(at),
+                         "doc_ids": chunk.doc_ids, "lengths": chunk.lengths})
+            yield from _table(rows).to_batches()
     return run
 
 
-def _columns(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = rows.toArrow()
-    keys = table.column("key").to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], table.column("n").to_numpy()[order]
-
-
-def fit(texts: DataFrame) -> tuple[Automaton, DataFrame]:
-    """Count words and frequent pairs of ``texts``.
-
-    Returns the automaton with the table of all word counts (key, n). Words are discounted by a constant estimated from those seen once
-    and twice; the mass freed goes to unseen words.
-    """
-    counts = settled(texts.select("text").mapInArrow(_count_words, "key long, n long")
-                     .groupBy("key").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types"),
-                       F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
-    discount = total.once / (total.once + 2 * total.twice) if total.once and total.twice else 0.5
-    words, seen = _columns(counts.filter(F.col("n") >= WORD_SHARE * total.tokens))
-    # A pair is at most as frequent as either of its words.
-    frequent = _columns(counts.filter(F.col("n") >= PAIR_SHARE * total.tokens))[0]
-    pairs, joint = _columns(texts.select("text").mapInArrow(_count_pairs(frequent), "key long, n long")
-                            .groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= PAIR_SHARE * total.tokens))
-    return Automaton(words, seen, pairs, joint, total.tokens, total.types, discount), counts
-
-
-def _traverse(model: Automaton):
-    """Sums over the known words and pairs of each text, and its rare words, each with its pair."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chance = (model.counts - model.discount) / max(model.tokens, 1)
-        # The last entry serves place -1: rare words are added later.
-        added = np.append(np.log10(model.counts + 1.0), 0.0)
-        alone = np.append(np.log10(chance) + np.log10(STRENGTH / (model.counts + STRENGTH)), 0.0)
-        chance, joint = np.append(chance, 1.0), np.append(model.joint, 0)
-        for batch in batches:
-            for first, tokens, bounds in _tokens(batch.column("text")):
-                at, pairs = _places(model.words, tokens), _pairs(tokens)
-                known = at >= 0
-                seen = np.where(known, joint[_places(model.pairs, pairs)], 0)
-                scores = alone[at] + np.log10(1 + seen / (STRENGTH * chance[at]))
-                rare = np.concatenate(([0], np.cumsum(~known)))[np.append(bounds[:-1], len(tokens))].astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(name).slice(first, len(bounds) - 1) for name in ("doc_id", "trained")),
-                     pa.array(np.diff(bounds)),
-                     pa.array(np.add.reduceat(known, bounds[:-1], dtype=np.int64)),
-                     pa.array(np.add.reduceat(added[at], bounds[:-1])), pa.array(np.add.reduceat(scores, bounds[:-1])),
-                     *(pa.ListArray.from_arrays(pa.array(rare), pa.array(keys[~known].view(np.int64)))
-                       for keys in (tokens, pairs))],
-                    names=["doc_id", "trained", "n_tokens", "known", "added", "total", "rare", "rare_pairs"])
+def _answer(spans: int):
+    """Add up the counts of one range; each chunk's part comes back with the sums for its keys."""
+    def run(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        out = [r for r in rows if not r["part"]]
+        for size in {r["part"] for r in rows} - {0}:
+            asked = [r for r in rows if r["part"] == size]
+            low = np.uint64(asked[0]["span"] * 2 ** 64 // spans)
+            keys = np.concatenate([low + np.cumsum(unpacked(r["keys"], r["size"])) for r in asked])
+            _, at = np.unique(keys, return_inverse=True)
+            sums = np.bincount(at, np.concatenate([unpacked(r["seen"], r["size"]) for r in asked]))
+            ends = np.cumsum([r["size"] for r in asked])
+            for r, end in zip(asked, ends):
+                out.append(r | {"keys": None, "seen": packed(sums[at[end - r["size"]:end]].astype(np.uint64))})
+            if size == 1:
+                out[-1] |= {"tokens": int(sums.sum()), "types": int((sums > 0).sum()),
+                            "once": int((sums == 1).sum()), "twice": int((sums == 2).sum())}
+        return _table(out)
     return run
 
 
-def _rare_pairs(model: Automaton):
-    """Pairs of each text that end in a known word but are not known themselves, with the word's count."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, tokens, bounds in _tokens(batch.column("text")):
-                at, pairs = _places(model.words, tokens), _pairs(tokens)
-                wanted = np.flatnonzero((at >= 0) & (_places(model.pairs, pairs) < 0))
-                owner = pa.array(first + np.searchsorted(bounds, wanted, "right") - 1)
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(name).take(owner) for name in ("doc_id", "trained")),
-                     pa.array(pairs[wanted].view(np.int64)), pa.array(model.counts[at[wanted]])],
-                    names=["doc_id", "trained", "pair", "seen"])
+def _traverse(order: int, tokens: int, types: int, discount: float):
+    """Score the texts of one chunk, given the training counts of all its runs."""
+    def run(table: pa.Table) -> pa.Table:
+        rows = sorted(table.to_pylist(), key=lambda r: (r["part"], r["span"]))
+        own = rows[0]
+        words = np.cumsum(unpacked(own["keys"], own["size"]))
+        at = unpacked(own["seen"], sum(own["lengths"])).astype(np.int64)
+        chunk = _Chunk(np.array(own["doc_ids"]), np.array(own["lengths"]), words[at])
+        starts = np.cumsum(chunk.lengths) - chunk.lengths
+        chance = context = single = None
+        for size, (keys, whole) in enumerate(chunk.runs(order), 1):
+            answers = np.concatenate([np.zeros(0), *(unpacked(r["seen"], r["size"]) for r in rows if r["part"] == size)])
+            seen = np.zeros(len(keys))
+            seen[whole] = answers[np.unique(keys[whole], return_inverse=True)[1]]
+            if size == 1:
+                single = seen
+                chance = np.where(seen > 0, seen - discount, discount * types) / tokens if tokens else np.ones(len(seen))
+                # The END before the first text is as frequent as any other.
+                ends = seen[starts[0] + chunk.lengths[0] - 1]
+            else:
+                # From the state of the words before: by its arc if there is one, by its failure arc otherwise.
+                chance = np.where(whole, (seen + STRENGTH * chance) / (context + STRENGTH), chance)
+            context = np.append(ends if size == 1 else 0.0, seen[:-1])
+        sums = {"n_tokens": pa.array(chunk.lengths), "n_known": pa.array(np.add.reduceat(single > 0, starts, dtype=np.int64)),
+                "added": pa.array(np.add.reduceat(np.log10(single + 1), starts)),
+                "score": pa.array(np.add.reduceat(np.log10(chance), starts))}
+        return pa.table({"doc_id": pa.array(chunk.doc_ids)} | sums)
     return run
 
 
-def log_probabilities(docs: DataFrame, training: Column) -> DataFrame:
+def log_probabilities(docs: DataFrame, training: Column, order: int = ORDER) -> DataFrame:
     """Score every text of ``docs`` with a model of the rows where ``training`` holds.
 
-    ``docs`` needs ``doc_id`` (unique) and ``text``; other columns are ignored
-    unless ``training`` reads them. A null, empty or blank text is its end
-    token alone. Returns doc_id, n_tokens, n_known (tokens seen in training),
-    train_tokens, base_score (add-one model of single words) and score (the
-    automaton), both as log10. Without training rows both scores are those of
-    an empty vocabulary, 0. An empty table gives no rows.
+    ``docs`` needs ``doc_id`` (a whole number) and ``text``; other columns are
+    ignored unless ``training`` reads them. A null, empty or blank text is its end
+    token alone. Repeated rows count and are scored each time. ``order`` is the
+    longest run of words that the model knows. Returns doc_id, n_tokens, n_known
+    (tokens seen in training), train_tokens, base_score (add-one model of single
+    words) and score (the automaton), both as log10. Without training rows both
+    scores are those of an empty vocabulary, 0. An empty table gives no rows.
     """
-    model, counts = fit(docs.filter(training))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                         F.coalesce(training, F.lit(False)).alias("trained"))
-    parts = settled(texts.mapInArrow(
-        _traverse(model), "doc_id long, trained boolean, n_tokens long, known long, added double, total double, "
-                          "rare array<long>, rare_pairs array<long>"))
-    tokens, types = model.tokens, model.types
-    unseen = model.discount * types / tokens if tokens else 1.0
-    chance = (F.col("n") - model.discount) / max(tokens, 1)
-    words = (parts.select("doc_id", "trained", F.explode(F.arrays_zip("rare", "rare_pairs")).alias("r"))
-             .select("doc_id", "trained", F.col("r.rare").alias("key"), F.col("r.rare_pairs").alias("pair"))
-             .join(counts, "key", "left"))
-    rare = words.groupBy("doc_id").agg(
-        F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_added"),
-        F.sum(F.log10(F.coalesce(chance, F.lit(unseen)))
-              + F.log10(STRENGTH / (F.coalesce("n", F.lit(0)) + STRENGTH))).alias("rare_total"))
-    # A word never seen in training is in no pair.
-    open_pairs = (texts.mapInArrow(_rare_pairs(model), "doc_id long, trained boolean, pair long, seen long")
-                  .union(words.filter("n is not null").select("doc_id", "trained", "pair", F.col("n").alias("seen"))))
-    joint = F.count_if("trained").over(Window.partitionBy("pair"))
-    gain = F.log10(1 + F.col("joint") * max(tokens, 1) / (STRENGTH * (F.col("seen") - model.discount)))
-    gains = open_pairs.withColumn("joint", joint).groupBy("doc_id").agg(F.sum(gain).alias("gain"))
-    zero = F.lit(0.0)
-    return parts.join(rare, "doc_id", "left").join(gains, "doc_id", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("added") + F.coalesce("rare_added", zero)
-         - F.col("n_tokens") * float(np.log10(tokens + types + 1))).alias("base_score"),
-        (F.col("total") + F.coalesce("rare_total", zero) + F.coalesce("gain", zero)).alias("score"))
+    spans = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
+    asked = texts.mapInArrow(_ask(order, spans, CHUNK_TOKENS), _COLUMNS)
+    answers = settled(asked.groupBy("span").applyInArrow(_answer(spans), _COLUMNS))
+    total = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "types", "once", "twice"))).first()
+    discount = total.once / (total.once + 2 * total.twice) if total.once and total.twice else 0.5
+    scored = answers.groupBy("chunk").applyInArrow(
+        _traverse(order, total.tokens, total.types, discount),
+        "doc_id long, n_tokens long, n_known long, added double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(total.tokens).cast("long").alias("train_tokens"),
+                         (F.col("added") - F.col("n_tokens") * float(np.log10(total.tokens + total.types + 1)))
+                         .alias("base_score"), "score")

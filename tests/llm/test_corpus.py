@@ -138,25 +138,31 @@ def test_log_probabilities_count_and_sum_up(spark):
     assert sum(got[i].score for i in held_out) > sum(got[i].base_score for i in held_out)
 
 
-@pytest.mark.parametrize("share", [1e-6, 0.004, 1.0])
-def test_log_probabilities_use_every_pair(spark, monkeypatch, share):
-    monkeypatch.setattr(language_model, "WORD_SHARE", share)
-    monkeypatch.setattr(language_model, "PAIR_SHARE", share)
+@pytest.mark.parametrize("order, chunk, span", [(2, 1 << 20, 1 << 23), (2, 300, 2000), (3, 500, 1000), (4, 1, 10_000)])
+def test_log_probabilities_use_every_run(spark, monkeypatch, order, chunk, span):
+    monkeypatch.setattr(language_model, "CHUNK_TOKENS", chunk)
+    monkeypatch.setattr(language_model, "RANGE_BYTES", span)
     rng = random.Random(6)
     texts = [*ODD, *(" ".join(f"w{int(rng.paretovariate(0.6)) % 900}" for _ in range(50)) for _ in range(70))]
-    got = {r.doc_id: r.score for r in log_probabilities(documents(spark, texts), F.col("doc_id") % 7 != 2).collect()}
-    words, pairs = Counter(), Counter()
+    texts += texts[-9:]
+    scores = log_probabilities(documents(spark, texts), F.col("doc_id") % 7 != 2, order)
+    got = {r.doc_id: r.score for r in scores.collect()}
+    runs = Counter()  # a text starts after the end of another
     for i, t in enumerate(texts):
         if i % 7 != 2:
-            own = [*tokens(t), "\n"]
-            words.update(own)
-            pairs.update(zip(["\n", *own], own))
+            own = ["\n", *tokens(t), "\n"]
+            runs.update(tuple(own[a:b]) for b in range(2, len(own) + 1) for a in range(max(0, b - order), b))
+    words = {w[0]: n for w, n in runs.items() if len(w) == 1}
     total, once, twice = sum(words.values()), *(sum(n == k for n in words.values()) for k in (1, 2))
     discount, strength = once / (once + 2 * twice), language_model.STRENGTH
     for i, t in enumerate(texts):
-        own = [*tokens(t), "\n"]
-        want = sum(math.log10((pairs[c, w] + strength * ((words[w] - discount) if words[w] else discount * len(words)) / total)
-                              / (words[c] + strength)) for c, w in zip(["\n", *own], own))
+        own, want = ["\n", *tokens(t), "\n"], 0.0
+        for b in range(2, len(own) + 1):
+            p = ((words[own[b - 1]] - discount) if own[b - 1] in words else discount * len(words)) / total
+            for a in range(b - 2, max(-1, b - order - 1), -1):
+                context = words["\n"] if own[a:b - 1] == ["\n"] else runs[tuple(own[a:b - 1])]
+                p = (runs[tuple(own[a:b])] + strength * p) / (context + strength)
+            want += math.log10(p)
         assert got[i] == pytest.approx(want)
 
 
