@@ -12,6 +12,9 @@ chunk's distinct runs in sorted order, cut into hash ranges. The task of a range
 adds up the training counts and answers in the same order. With its answers a
 chunk holds every state and arc that its texts can reach, and one pass over its
 tokens scores them. Common runs come once per chunk, so no range is hot.
+
+Runs of several words are told apart by as many bits as the corpus needs for one
+run in a million to take another one's count; words are told apart by 64 bits.
 """
 
 from __future__ import annotations
@@ -25,8 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorframe.llm.tables import settled
-from sensorframe.llm.words import hashed_words, mix
+from sensorframe.llm.words import hashed_words, mix, tallies
 
 ORDER = 3               # words of the longest run
 STRENGTH = 100.0        # tokens that a shorter context counts for
@@ -36,10 +38,21 @@ END = np.uint64(0x5EED_0F_7E_47)  # the token after the last word of a text
 
 _NEXT = np.uint64(0xD1342543DE82EF95)
 _ROWS = {"chunk": pa.int64(), "part": pa.int32(), "span": pa.int64(), "size": pa.int64(), "keys": pa.binary(),
-         "seen": pa.binary(), "doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()), "tokens": pa.int64(),
-         "types": pa.int64(), "once": pa.int64(), "twice": pa.int64()}
+         "seen": pa.binary(), "doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64())}
 _COLUMNS = ("chunk long, part int, span long, size long, keys binary, seen binary, doc_ids array<long>, "
-            "lengths array<long>, tokens long, types long, once long, twice long")
+            "lengths array<long>")
+
+
+class Layout(NamedTuple):
+    """How runs are keyed: the longest one, bits of its key, and hash ranges."""
+
+    order: int
+    bits: int
+    spans: int
+
+    def low(self, part: int, span: int) -> np.uint64:
+        """Smallest key of a range for runs of ``part`` words."""
+        return np.uint64((span << (self.bits if part > 1 else 64)) // self.spans)
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -69,17 +82,17 @@ class _Chunk(NamedTuple):
     lengths: np.ndarray
     tokens: np.ndarray
 
-    def runs(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def runs(self, layout: Layout) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length of run: its key at every token, and where a text is long enough for it.
 
         A text starts after the END of another, so a run may begin with that.
         """
         place = np.arange(len(self.tokens)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
-        before = np.append(END, self.tokens[:-1])
-        key = mix(self.tokens)
-        for size in range(1, order + 1):
-            yield key, place >= size - 2
-            key = mix(np.append(END, key[:-1]) * _NEXT + self.tokens) if size > 1 else mix(before * _NEXT + self.tokens)
+        yield self.tokens, place >= 0
+        key = self.tokens
+        for size in range(2, layout.order + 1):
+            key = mix(np.append(END, key[:-1]) * _NEXT + self.tokens)
+            yield key >> np.uint64(64 - layout.bits), place >= size - 2
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], held: int) -> Iterator[tuple[_Chunk, np.ndarray]]:
@@ -104,63 +117,65 @@ def _chunks(batches: Iterator[pa.RecordBatch], held: int) -> Iterator[tuple[_Chu
         yield chunk()
 
 
-def _ask(order: int, spans: int, held: int):
-    """Rows with the distinct runs of each chunk and range, and one with the chunk's tokens."""
-    edges = np.array([i * 2 ** 64 // spans for i in range(spans)], np.uint64)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tokens = (np.insert(p.hashes, p.bounds[1:], END) for b in batches for p in hashed_words(b.column("text")))
+    for keys, n in tallies(tokens):
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+
 
+def _ask(layout: Layout, held: int):
+    """Rows with the distinct runs of each chunk and range, and one with the chunk's tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for number, (chunk, trained) in enumerate(_chunks(batches, held), first):
             learned = np.repeat(trained, chunk.lengths)
             rows = []
-            for size, (keys, whole) in enumerate(chunk.runs(order), 1):
+            for part, (keys, whole) in enumerate(chunk.runs(layout), 1):
                 found, at = np.unique(keys[whole], return_inverse=True)
                 seen = np.bincount(at, learned[whole], len(found)).astype(np.uint64)
+                edges = np.array([layout.low(part, span) for span in range(layout.spans)])
                 cuts = np.append(np.searchsorted(found, edges), len(found))
                 for span in np.flatnonzero(np.diff(cuts)).tolist():
-                    part = slice(cuts[span], cuts[span + 1])
-                    rows.append({"chunk": number, "part": size, "span": span, "size": len(found[part]),
-                                 "keys": packed(np.diff(found[part], prepend=edges[span])), "seen": packed(seen[part])})
-            words, at = np.unique(chunk.tokens, return_inverse=True)
-            rows.append({"chunk": number, "part": 0, "span": number % spans, "size": len(words),
-                         "keys": packed(np.diff(words, prepend=np.uint64(0))), "seen": packed(at),
-                         "doc_ids": chunk.doc_ids, "lengths": chunk.lengths})
+                    own = slice(cuts[span], cuts[span + 1])
+                    rows.append({"chunk": number, "part": part, "span": span, "size": len(found[own]),
+                                 "keys": packed(np.diff(found[own], prepend=edges[span])), "seen": packed(seen[own])})
+                if part == 1:
+                    rows.append({"chunk": number, "part": 0, "span": number % layout.spans, "size": len(at),
+                                 "seen": packed(at), "doc_ids": chunk.doc_ids, "lengths": chunk.lengths})
             yield from _table(rows).to_batches()
     return run
 
 
-def _answer(spans: int):
+def _answer(layout: Layout):
     """Add up the counts of one range; each chunk's part comes back with the sums for its keys."""
     def run(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         out = [r for r in rows if not r["part"]]
-        for size in {r["part"] for r in rows} - {0}:
-            asked = [r for r in rows if r["part"] == size]
-            low = np.uint64(asked[0]["span"] * 2 ** 64 // spans)
-            keys = np.concatenate([low + np.cumsum(unpacked(r["keys"], r["size"])) for r in asked])
+        for part in {r["part"] for r in rows} - {0}:
+            asked = [r for r in rows if r["part"] == part]
+            keys = np.concatenate([np.cumsum(unpacked(r["keys"], r["size"])) for r in asked])
             _, at = np.unique(keys, return_inverse=True)
-            sums = np.bincount(at, np.concatenate([unpacked(r["seen"], r["size"]) for r in asked]))
+            sums = np.bincount(at, np.concatenate([unpacked(r["seen"], r["size"]) for r in asked])).astype(np.uint64)
             ends = np.cumsum([r["size"] for r in asked])
             for r, end in zip(asked, ends):
-                out.append(r | {"keys": None, "seen": packed(sums[at[end - r["size"]:end]].astype(np.uint64))})
-            if size == 1:
-                out[-1] |= {"tokens": int(sums.sum()), "types": int((sums > 0).sum()),
-                            "once": int((sums == 1).sum()), "twice": int((sums == 2).sum())}
+                # The keys of single words return as well: the chunk's tokens are places among them.
+                out.append(r | {"keys": r["keys"] if part == 1 else None, "seen": packed(sums[at[end - r["size"]:end]])})
         return _table(out)
     return run
 
 
-def _traverse(order: int, tokens: int, types: int, discount: float):
+def _traverse(layout: Layout, tokens: int, types: int, discount: float):
     """Score the texts of one chunk, given the training counts of all its runs."""
     def run(table: pa.Table) -> pa.Table:
         rows = sorted(table.to_pylist(), key=lambda r: (r["part"], r["span"]))
         own = rows[0]
-        words = np.cumsum(unpacked(own["keys"], own["size"]))
-        at = unpacked(own["seen"], sum(own["lengths"])).astype(np.int64)
-        chunk = _Chunk(np.array(own["doc_ids"]), np.array(own["lengths"]), words[at])
+        words = np.concatenate([layout.low(1, r["span"]) + np.cumsum(unpacked(r["keys"], r["size"]))
+                                for r in rows if r["part"] == 1])
+        chunk = _Chunk(np.array(own["doc_ids"]), np.array(own["lengths"]),
+                       words[unpacked(own["seen"], own["size"]).astype(np.int64)])
         starts = np.cumsum(chunk.lengths) - chunk.lengths
         chance = context = single = None
-        for size, (keys, whole) in enumerate(chunk.runs(order), 1):
+        for size, (keys, whole) in enumerate(chunk.runs(layout), 1):
             answers = np.concatenate([np.zeros(0), *(unpacked(r["seen"], r["size"]) for r in rows if r["part"] == size)])
             seen = np.zeros(len(keys))
             seen[whole] = answers[np.unique(keys[whole], return_inverse=True)[1]]
@@ -193,13 +208,17 @@ def log_probabilities(docs: DataFrame, training: Column, order: int = ORDER) ->
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                         F.coalesce(training, F.lit(False)).alias("trained"))
-    spans = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
-    asked = texts.mapInArrow(_ask(order, spans, CHUNK_TOKENS), _COLUMNS)
-    answers = settled(asked.groupBy("span").applyInArrow(_answer(spans), _COLUMNS))
-    total = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "types", "once", "twice"))).first()
+    counts = (texts.filter("trained").select("text").mapInArrow(_count_words, "key long, n long")
+              .groupBy("key").agg(F.sum("n").alias("n")))
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types"),
+                       F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
     discount = total.once / (total.once + 2 * total.twice) if total.once and total.twice else 0.5
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    layout = Layout(order, min(64, 20 + size.bit_length()), 1 + size // RANGE_BYTES)
+    asked = texts.mapInArrow(_ask(layout, CHUNK_TOKENS), _COLUMNS)
+    answers = asked.groupBy("span").applyInArrow(_answer(layout), _COLUMNS)
     scored = answers.groupBy("chunk").applyInArrow(
-        _traverse(order, total.tokens, total.types, discount),
+        _traverse(layout, total.tokens, total.types, discount),
         "doc_id long, n_tokens long, n_known long, added double, score double")
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(total.tokens).cast("long").alias("train_tokens"),
                          (F.col("added") - F.col("n_tokens") * float(np.log10(total.tokens + total.types + 1)))
