@@ -5,11 +5,11 @@ where the piece ends. Only these windows are counted; a ROLLUP over their word
 columns then sums them to the counts of all shorter phrases, down to single
 words and whole languages.
 
-A phrase is at most as frequent as any two neighbours in it. So a first pass
-counts words and neighbouring pairs, and windows are padded from the first pair
-that is too rare for any phrase to hold it. Tasks learn of frequent pairs through
-a bitmap of fixed size. A pair that shares another one's bit makes a window
-longer than need be and changes no count.
+Long windows hardly ever repeat, so a first pass finds out which runs of words
+are frequent, and windows are padded from where their beginning is too rare for
+any phrase. For that, tasks exchange sorted blocks of short hashes instead of
+words, and learn of the frequent ones through a bitmap of fixed size. Runs that
+share a hash or a bit make a window longer than need be and change no count.
 """
 
 from __future__ import annotations
@@ -22,11 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorframe.llm import blocks
+from sensorframe.llm.blocks import packed, unpacked
 from sensorframe.llm.tables import settled
 from sensorframe.llm.words import BLANK, Words, hashed_words, mix, tallies
 
 LONGEST = 5        # words of a phrase
-BITMAP_BITS = 27   # the bitmap of frequent words and pairs takes 2^27 bits, 16 MB
+BITMAP_BITS = 28   # the bitmap of frequent runs takes 2^28 bits, 32 MB
+HELD = 5_000_000   # runs that a task counts at once
 TOP_GROUPS = 64    # parts in which each language's best phrases are sought first
 LANGUAGES_SENT = 100_000  # totals of so many languages at most go to every task; more are joined by key
 WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
@@ -37,70 +40,95 @@ _APART = BLANK | _BREAK
 _NEXT = np.uint64(0xD1342543DE82EF95)
 
 
-def _tokens(batch: pa.RecordBatch) -> Iterator[tuple[Words, np.ndarray, np.ndarray, np.ndarray]]:
-    """Words of each slice of a batch with keys of the word and of the pair that it opens.
-
-    Keys include the language. The last array tells which words have a neighbour
-    to the right in the same piece of text.
-    """
+def _slices(batch: pa.RecordBatch) -> Iterator[tuple[Words, np.ndarray, np.ndarray, np.ndarray]]:
+    """Words of each slice of a batch, and the text, the language and the piece of each word."""
     langs = batch.column("lang").dictionary_encode()
     codes = langs.indices.to_numpy()
     names = np.array([int.from_bytes(hashlib.blake2b(n.as_py().encode(), digest_size=8).digest())
                       for n in langs.dictionary], np.uint64)
     for part in hashed_words(batch.column("text"), blank=_APART):
-        if not len(part.hashes):
-            continue
-        text = np.repeat(np.arange(part.count), np.diff(part.bounds))
-        piece = np.cumsum(_BREAK[part.data])[part.starts]
-        joined = np.zeros(len(text), bool)
-        joined[:-1] = (text[1:] == text[:-1]) & (piece[1:] == piece[:-1])
-        words = mix(part.hashes ^ names[codes[part.first + text]])
-        pairs = mix(words * _NEXT + np.append(words[1:], words[:1]))
-        yield part, words, pairs, joined
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and pairs by key."""
-    keys = (np.concatenate((words, pairs[joined])) for b in batches for _, words, pairs, joined in _tokens(b))
-    for found, n in tallies(keys):
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["key", "n"])
-
-
-def _frequent(docs: DataFrame, least: int) -> np.ndarray:
-    """Bitmap of the words and pairs that occur ``least`` times or more."""
-    keys = docs.mapInArrow(_count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(
-        F.col("n") >= least)
-    words = (keys.select(F.shiftrightunsigned("key", 64 - BITMAP_BITS).alias("place"))
-             .selectExpr("shiftright(place, 6) as at", "shiftleft(1L, cast(place & 63 as int)) as bit")
-             .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())
-    bitmap = np.zeros(1 << BITMAP_BITS - 6, np.int64)
-    bitmap[words.column("at").to_numpy()] = words.column("bits").to_numpy()
-    return bitmap.view(np.uint64)
+        if len(part.hashes):
+            text = np.repeat(np.arange(part.count), np.diff(part.bounds))
+            yield part, part.first + text, names[codes[part.first + text]], np.cumsum(_BREAK[part.data])[part.starts]
+
+
+def _runs(words: np.ndarray, text: np.ndarray, lang: np.ndarray, piece: np.ndarray
+          ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one to five words: the key of the run that starts at each word, and whether one piece holds it."""
+    key, whole = mix(words ^ lang), np.ones(len(words), bool)
+    yield key, whole
+    for k in range(1, min(LONGEST, len(words))):
+        key = mix(key[:-1] * _NEXT + words[k:])
+        yield key, (text[k:] == text[:-k]) & (piece[k:] == piece[:-k])
 
 
-def _held(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = keys >> np.uint64(64 - BITMAP_BITS)
-    return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+def _count(bits: int, spans: int):
+    """Blocks of distinct keys, in order and by range, with their counts."""
+    edges = np.array([(i << bits) // spans for i in range(spans)], np.uint64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = (np.concatenate([key[whole] >> np.uint64(64 - bits) for key, whole in _runs(part.hashes, *where)])
+                for batch in batches for part, *where in _slices(batch))
+        for found, n in tallies(keys, HELD):
+            cuts = np.append(np.searchsorted(found, edges), len(found))
+            for span in np.flatnonzero(np.diff(cuts)).tolist():
+                own = slice(cuts[span], cuts[span + 1])
+                yield pa.RecordBatch.from_pylist([{
+                    "span": span, "size": cuts[span + 1] - cuts[span], "n": packed(n[own] - 1),
+                    "keys": packed(np.diff(found[own], prepend=edges[span]))}], pa.schema(
+                        {"span": pa.int64(), "size": pa.int64(), "n": pa.binary(), "keys": pa.binary()}))
+    return run
+
+
+def _marks(least: int, bits: int, spans: int):
+    """Words of the bitmap that hold a frequent run of one range."""
+    def run(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        low = np.uint64((rows[0]["span"] << bits) // spans)
+        keys, at = np.unique(np.concatenate([low + np.cumsum(unpacked(r["keys"], r["size"])) for r in rows]),
+                             return_inverse=True)
+        sums = np.bincount(at, np.concatenate([unpacked(r["n"], r["size"]) + np.uint64(1) for r in rows]))
+        place = _place(keys[sums >= least] << np.uint64(64 - bits))
+        words, first = np.unique(place >> np.uint64(6), return_index=True)
+        marks = np.bitwise_or.reduceat(np.uint64(1) << (place & np.uint64(63)), first) if len(first) else words
+        return pa.table({"at": pa.array(words.view(np.int64)), "bits": pa.array(marks.view(np.int64))})
+    return run
+
+
+def _place(keys: np.ndarray) -> np.ndarray:
+    return keys >> np.uint64(64 - BITMAP_BITS)
+
+
+def _frequent(docs: DataFrame, least: int) -> tuple[np.ndarray, int]:
+    """Bitmap of the runs that occur ``least`` times or more, and the bits of their keys."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # With so many bits, few runs share a key with another one.
+    bits, spans = min(64, max(BITMAP_BITS, 10 + size.bit_length())), 1 + size // blocks.RANGE_BYTES
+    marks = (docs.mapInArrow(_count(bits, spans), "span long, size long, n binary, keys binary").groupBy("span")
+             .applyInArrow(_marks(least, bits, spans), "at long, bits long").toArrow())
+    bitmap = np.zeros(1 << BITMAP_BITS - 6, np.int64)
+    np.bitwise_or.at(bitmap, marks.column("at").to_numpy(), marks.column("bits").to_numpy())
+    return bitmap.view(np.uint64), bits
+
 
+def _windows(bitmap: np.ndarray, bits: int):
+    """Longest windows with their counts; a rare word's window is all padding."""
+    kept = np.uint64(2 ** 64 - 2 ** (64 - bits))
 
-def _windows(bitmap: np.ndarray):
-    """Longest windows with their counts; words without a frequent one at their start are all padding."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column("lang")
-            for part, words, pairs, joined in _tokens(batch):
-                follows = joined & _held(bitmap, pairs)
-                size = _held(bitmap, words).astype(np.int64)
-                key, going = words * size.astype(np.uint64), size > 0
-                for k in range(1, LONGEST):
-                    going = going[:len(words) - k] & follows[k - 1:len(words) - 1]
-                    size[:len(going)] += going
-                    key[:len(going)] = np.where(going, mix(key[:len(going)] * _NEXT + words[k:]), key[:len(going)])
-                # All words without a window share the key 0; their language tells them apart.
-                text = np.repeat(np.arange(part.count), np.diff(part.bounds))
-                lang = langs.take(pa.array(part.first + text)).dictionary_encode()
-                key = np.where(size > 0, key, lang.indices.to_numpy().astype(np.uint64))
-                _, at, n = np.unique(key, return_index=True, return_counts=True)
+            for part, text, *where in _slices(batch):
+                size, window = np.zeros(len(text), np.int64), np.zeros(len(text), np.uint64)
+                for k, (key, whole) in enumerate(_runs(part.hashes, text, *where)):
+                    place = _place(key & kept)
+                    marked = (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+                    longer = np.flatnonzero(whole & marked & (size[:len(key)] == k))
+                    size[longer], window[longer] = k + 1, key[longer]
+                # Padding alone is told apart by language.
+                lang = langs.take(pa.array(text)).dictionary_encode()
+                window = np.where(size > 0, window, lang.indices.to_numpy().astype(np.uint64))
+                _, at, n = np.unique(window, return_index=True, return_counts=True)
                 # Words and the gaps between them are the elements of one string array.
                 edges = np.append(np.stack((part.starts, part.ends), axis=1).ravel(), len(part.data)).astype(np.int32)
                 strings = pa.StringArray.from_buffers(
@@ -120,7 +148,7 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """
     docs = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     columns = ", ".join(f"{w} string" for w in WORDS)
-    windows = (docs.mapInArrow(_windows(_frequent(docs, least)), f"lang string, {columns}, n long")
+    windows = (docs.mapInArrow(_windows(*_frequent(docs, least)), f"lang string, {columns}, n long")
                .groupBy("lang", *WORDS).agg(F.sum("n").alias("n")))
     totals = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), F.grouping_id().alias("summed"))
     # Columns that ROLLUP summed over are null; those that end in padding repeat a shorter phrase.

@@ -7,7 +7,7 @@ After a context c, the next word w has the chance
 (n(c w) + STRENGTH * p(w after shorter c)) / (n(c) + STRENGTH).
 
 All runs of words seen in training count, however rare. No key travels once per
-occurrence: a task gathers about a million tokens in a chunk and sends the
+occurrence: a task gathers about 1.5 million tokens in a chunk and sends the
 chunk's distinct runs in sorted order, cut into hash ranges. The task of a range
 adds up the training counts and answers in the same order. With its answers a
 chunk holds every state and arc that its texts can reach, and one pass over its
@@ -28,12 +28,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorframe.llm.words import hashed_words, mix, tallies
+from sensorframe.llm import blocks
+from sensorframe.llm.blocks import packed, unpacked
+from sensorframe.llm.words import hashed_words, mix
 
 ORDER = 3               # words of the longest run
 STRENGTH = 100.0        # tokens that a shorter context counts for
-CHUNK_TOKENS = 1 << 20  # tokens that share one automaton
-RANGE_BYTES = 1 << 23   # bytes of text per hash range
+CHUNK_TOKENS = 3 << 19  # tokens that share one automaton
 END = np.uint64(0x5EED_0F_7E_47)  # the token after the last word of a text
 
 _NEXT = np.uint64(0xD1342543DE82EF95)
@@ -55,22 +56,6 @@ class Layout(NamedTuple):
         return np.uint64((span << (self.bits if part > 1 else 64)) // self.spans)
 
 
-def packed(values: np.ndarray) -> bytes:
-    """Whole numbers from 0 in as few bytes as the largest needs, compressed."""
-    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
-    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T)
-    return bytes([width]) + (pa.compress(planes, codec="zstd", asbytes=True) if len(values) else b"")
-
-
-def unpacked(data: bytes, size: int) -> np.ndarray:
-    """The ``size`` numbers that ``packed`` was given, as unsigned 64-bit ones."""
-    out = np.zeros((size, 8), np.uint8)
-    if size:
-        planes = pa.decompress(data[1:], decompressed_size=size * data[0], codec="zstd", asbytes=True)
-        out[:, :data[0]] = np.frombuffer(planes, np.uint8).reshape(data[0], size).T
-    return out.view("<u8").ravel()
-
-
 def _table(rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, schema=pa.schema(list(_ROWS.items())))
 
@@ -117,12 +102,6 @@ def _chunks(batches: Iterator[pa.RecordBatch], held: int) -> Iterator[tuple[_Chu
         yield chunk()
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokens = (np.insert(p.hashes, p.bounds[1:], END) for b in batches for p in hashed_words(b.column("text")))
-    for keys, n in tallies(tokens):
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
-
-
 def _ask(layout: Layout, held: int):
     """Rows with the distinct runs of each chunk and range, and one with the chunk's tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,6 +143,16 @@ def _answer(layout: Layout):
     return run
 
 
+def _totals(table: pa.Table) -> pa.Table:
+    """Tokens, types and types seen once and twice in one range of single words."""
+    rows = table.to_pylist()
+    keys = np.concatenate([np.cumsum(unpacked(r["keys"], r["size"])) for r in rows])
+    _, at = np.unique(keys, return_inverse=True)
+    sums = np.bincount(at, np.concatenate([unpacked(r["seen"], r["size"]) for r in rows])).astype(np.int64)
+    return pa.table({name: pa.array([int(n)]) for name, n in (
+        ("tokens", sums.sum()), ("types", len(sums)), ("once", (sums == 1).sum()), ("twice", (sums == 2).sum()))})
+
+
 def _traverse(layout: Layout, tokens: int, types: int, discount: float):
     """Score the texts of one chunk, given the training counts of all its runs."""
     def run(table: pa.Table) -> pa.Table:
@@ -208,13 +197,13 @@ def log_probabilities(docs: DataFrame, training: Column, order: int = ORDER) ->
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                         F.coalesce(training, F.lit(False)).alias("trained"))
-    counts = (texts.filter("trained").select("text").mapInArrow(_count_words, "key long, n long")
-              .groupBy("key").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types"),
-                       F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
-    discount = total.once / (total.once + 2 * total.twice) if total.once and total.twice else 0.5
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    layout = Layout(order, min(64, 20 + size.bit_length()), 1 + size // RANGE_BYTES)
+    layout = Layout(order, min(64, 20 + size.bit_length()), 1 + size // blocks.RANGE_BYTES)
+    words = texts.filter("trained").mapInArrow(_ask(layout._replace(order=1), CHUNK_TOKENS), _COLUMNS)
+    counts = words.filter("part = 1").groupBy("span").applyInArrow(
+        _totals, "tokens long, types long, once long, twice long")
+    total = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts.columns)).first()
+    discount = total.once / (total.once + 2 * total.twice) if total.once and total.twice else 0.5
     asked = texts.mapInArrow(_ask(layout, CHUNK_TOKENS), _COLUMNS)
     answers = asked.groupBy("span").applyInArrow(_answer(layout), _COLUMNS)
     scored = answers.groupBy("chunk").applyInArrow(

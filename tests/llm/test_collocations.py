@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from sensorframe.llm import blocks
 from sensorframe.llm.collocations import collocations, phrase_counts
 
 SCHEMA = "doc_id long, text string, lang string, words string, n int"
@@ -59,7 +60,8 @@ def rows():
     return [*rows, *rows[:40], (None, "en"), ("", None), (" .,", "xx"), ("x " * 5000, "en"), ("lonely words", "xx")]
 
 
-def test_collocations_equal_brute_force(spark, rows):
+def test_collocations_equal_brute_force(spark, rows, monkeypatch):
+    monkeypatch.setattr(blocks, "RANGE_BYTES", 9000)
     for least, best in ((20, 2000), (100, 7)):
         want, _, _ = brute_force(rows, least, best)
         got = sorted(map(tuple, collocations(table(spark, rows), least, best).collect()))

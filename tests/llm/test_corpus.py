@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sensorframe.llm import language_model, licenses
+from sensorframe.llm import blocks, language_model, licenses
 from sensorframe.llm.components import components
 from sensorframe.llm.decontamination import leaked_items
 from sensorframe.llm.exact_dedup import exact_duplicates
@@ -141,7 +141,7 @@ def test_log_probabilities_count_and_sum_up(spark):
 @pytest.mark.parametrize("order, chunk, span", [(2, 1 << 20, 1 << 23), (2, 300, 2000), (3, 500, 1000), (4, 1, 10_000)])
 def test_log_probabilities_use_every_run(spark, monkeypatch, order, chunk, span):
     monkeypatch.setattr(language_model, "CHUNK_TOKENS", chunk)
-    monkeypatch.setattr(language_model, "RANGE_BYTES", span)
+    monkeypatch.setattr(blocks, "RANGE_BYTES", span)
     rng = random.Random(6)
     texts = [*ODD, *(" ".join(f"w{int(rng.paretovariate(0.6)) % 900}" for _ in range(50)) for _ in range(70))]
     texts += texts[-9:]
