@@ -2,15 +2,16 @@
 
 A payload counts as JSON only when it is exactly one JSON value (surrounding
 white space allowed). ``try_parse_json`` rejects malformed text, raw control
-characters and repeated keys, but ignores what follows a complete value, so
-the payload is parsed as the only element of an array. A field is read as a
+characters, but ignores what follows a complete value, so the payload is parsed
+as the only element of an array. Of repeated keys the last one counts; the session
+is told to accept them. A field is read as a
 number only when it holds a JSON number: quoted numbers, null, booleans,
 objects and missing fields give null. Everything runs as JVM expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import ColumnOrName, col
@@ -20,6 +21,7 @@ _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 def parse_payload(payload: ColumnOrName) -> Column:
     """The payload as a VARIANT, or null when it is not exactly one JSON value."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = col(payload)
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     # A text that closes the array itself does not fit into an object as well.
@@ -50,10 +52,10 @@ def starts_as_object(payload: ColumnOrName) -> Column:
     return F.substring(F.trim(col(payload), F.lit(" \t\r\n")), 1, 1) == "{"
 
 
-def payload_reason(payload: ColumnOrName) -> Column:
+def payload_reason(payload: ColumnOrName, parsed: Column | None = None) -> Column:
     """'null_payload', 'not_json', 'not_object' (not an object, or no object
-    member ``d``) or 'ok'."""
-    v = parse_payload(payload)
+    member ``d``) or 'ok'. ``parsed`` is the payload's value where it is at hand."""
+    v = parse_payload(payload) if parsed is None else parsed
     d_is_object = is_object(field(v, "$.d"))
     return (F.when(col(payload).isNull(), F.lit("null_payload"))
             .when(v.isNull(), F.lit("not_json"))

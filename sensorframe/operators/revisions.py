@@ -1,28 +1,28 @@
-"""Latest-revision selection and an idempotent merge of revision batches.
+"""One row per key: latest revisions, first deliveries.
 
 A document's revision text is ``<number>-<hash>``; the latest revision has
 the largest number, ties broken by the larger text. Selection is a grouped
 ``max`` over a (number, text, row) struct: map-side partial aggregation keeps
 one candidate per document per task, so hot documents or sensors cost no
 extra shuffle.
+
+Tables that grow by batches are kept as they arrive (``streaming.sinks``), and
+the same selection on reading gives their current rows.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def revision_number(rev: str = "rev") -> Column:
     return F.substring_index(F.col(rev), "-", 1).try_cast("long")
 
 
-def pick_one(df: DataFrame, key: str, order: Sequence[Column], keep: str = "max") -> DataFrame:
+def pick_one(df: DataFrame, key: str | list[str], order: Sequence[Column], keep: str = "max") -> DataFrame:
     """One row per ``key``: the row with the largest (``keep='max'``) or
     smallest (``keep='min'``) value of the ``order`` columns."""
     cols = df.columns
@@ -35,81 +35,3 @@ def pick_one(df: DataFrame, key: str, order: Sequence[Column], keep: str = "max"
 def latest_revision(df: DataFrame, key: str = "doc_id", rev: str = "rev") -> DataFrame:
     """One row per key: the row of its latest revision."""
     return pick_one(df, key, [revision_number(rev), F.col(rev)], "max")
-
-
-def merge_by_key(spark: SparkSession, batch: DataFrame, table_path: str, key: str,
-                 order: Callable[[], Sequence[Column]], keep: str = "max",
-                 buckets: int = 64) -> None:
-    """Merge ``batch`` into the table at ``table_path`` keeping one row per key:
-    the one with the largest (or smallest) ``order`` value.
-
-    Rows are stored by a hash bucket of the key. A batch writes the buckets it
-    touches into a new folder; then one rename publishes a manifest that says
-    where each bucket lies. A merge that stops earlier leaves the table as it
-    was, and repeated or reordered batches give the same table. The number of
-    buckets and the columns are those of the first batch. Folders that no
-    manifest names any more stay until someone removes them.
-    """
-    version, manifest = latest_manifest(spark, table_path)
-    if manifest is None:
-        manifest = {"buckets": buckets, "schema": batch.schema.jsonValue(), "folders": {}}
-    schema = StructType.fromJson(manifest["schema"])
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(manifest["buckets"])).cast("int").alias("bucket")
-    touched = [r[0] for r in batch.select(bucket).distinct().collect()]
-    stored = [manifest["folders"][str(b)] for b in touched if str(b) in manifest["folders"]]
-    rows = batch.select(*schema.names)
-    if stored:
-        rows = rows.unionByName(spark.read.schema(schema).parquet(*stored))
-    folder = f"{table_path.rstrip('/')}/data/{uuid.uuid4().hex}"
-    if touched:
-        # Several tasks write each bucket.
-        spread = F.pmod(F.xxhash64(F.col(key), F.lit("part")), F.lit(4))
-        (pick_one(rows, key, order(), keep).withColumn("bucket", bucket).repartition("bucket", spread)
-         .write.partitionBy("bucket").parquet(folder))
-    folders = manifest["folders"] | {str(b): f"{folder}/bucket={b}" for b in touched}
-    publish_manifest(spark, table_path, version + 1, manifest | {"folders": folders})
-
-
-def merge_latest(spark: SparkSession, batch: DataFrame, table_path: str, key: str = "doc_id",
-                 rev: str = "rev", buckets: int = 64) -> None:
-    """Merge document revisions, newer revisions replacing older ones."""
-    merge_by_key(spark, batch, table_path, key,
-                 lambda: [revision_number(rev), F.col(rev)], "max", buckets)
-
-
-def _files(spark: SparkSession, path: str):
-    """Hadoop's file system and path object of ``path``."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def latest_manifest(spark: SparkSession, table_path: str) -> tuple[int, dict | None]:
-    """Number and content of the newest published manifest; (0, None) for a new table."""
-    files, folder = _files(spark, f"{table_path.rstrip('/')}/manifests")
-    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
-    version = max((int(name) for name in names if name.isdigit()), default=0)
-    if not version:
-        return 0, None
-    return version, json.loads(spark.read.text(f"{table_path.rstrip('/')}/manifests/{version}").first()[0])
-
-
-def publish_manifest(spark: SparkSession, table_path: str, version: int, manifest: dict) -> None:
-    """Make ``manifest`` the table's state by one rename; fails if another merge came first."""
-    folder = f"{table_path.rstrip('/')}/manifests"
-    files, draft = _files(spark, f"{folder}/_{uuid.uuid4().hex}")
-    out = files.create(draft)
-    out.writeBytes(json.dumps(manifest))
-    out.close()
-    final = _files(spark, f"{folder}/{version}")[1]
-    if files.exists(final) or not files.rename(draft, final):
-        raise RuntimeError(f"another merge has published version {version} of {table_path}")
-
-
-def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
-    """The merged table as last published."""
-    _, manifest = latest_manifest(spark, table_path)
-    if manifest is None:
-        raise ValueError(f"nothing has been merged into {table_path} yet")
-    schema = StructType.fromJson(manifest["schema"])
-    folders = list(manifest["folders"].values())
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

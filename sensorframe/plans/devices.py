@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorframe.config import run_dir
 from sensorframe.functions.columns import hash_below, utc_day
 from sensorframe.functions.json_fields import number_at, parse_payload, payload_reason
 from sensorframe.operators.features import frequency_index
@@ -113,17 +112,6 @@ def washer_messages(readings: DataFrame) -> DataFrame:
         F.to_json(F.struct(d.alias("d"))).alias("payload"))
 
 
-def device_event_publish(spark: SparkSession, base: str) -> DataFrame:
-    """Publish each washing reading once as a washer message to a JSON-lines
-    sink and return the published messages read back."""
-    readings = read_table(spark, base, "washing_readings").dropDuplicates(["reading_id"])
-    out = run_dir(spark, "device_event_publish")
-    washer_messages(readings).write.mode("errorifexists").json(out)
-    return spark.read.schema(
-        "reading_id bigint, device_type string, device_id string, event_type string, "
-        "format string, payload string").json(out)
-
-
 def device_clock_skew(spark: SparkSession, base: str) -> DataFrame:
     """Per device, how long after its own clock's time messages reach the broker.
 

@@ -8,6 +8,8 @@ document id.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -18,10 +20,13 @@ from pyspark.sql import functions as F
 from sensorframe.config import run_dir
 from sensorframe.functions.columns import hash_below, is_valid
 from sensorframe.operators.metrics import cluster_agreement
-from sensorframe.operators.revisions import latest_revision, merge_latest, read_merged
+from sensorframe.operators.ordering import row_index
+from sensorframe.operators.revisions import latest_revision
+from sensorframe.operators.sessions import sessions
 from sensorframe.operators.spectral import fourier_series
 from sensorframe.sources.files import read_json_lines
 from sensorframe.sources.tables import SCHEMAS, read_table
+from sensorframe.streaming.sinks import read_sink, write_batch
 
 TABLE = "shake_docs"
 AXES = ["x", "y", "z"]
@@ -57,13 +62,14 @@ def shake_l1_normalize(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------ revisions
 
-def upsert_latest(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
-    """Merge a batch of documents into the current table at ``table_path``."""
-    merge_latest(spark, batch.select(*COLUMNS), table_path, "doc_id", "rev")
+def upsert_latest(batch: DataFrame, table_path: str, number: int) -> None:
+    """Merge batch ``number`` of documents into the table at ``table_path``; a batch may come again."""
+    write_batch(latest_revision(batch.select(*COLUMNS)), table_path, number)
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_merged(spark, table_path).select(*COLUMNS)
+    """Each document at the latest revision that any batch brought."""
+    return latest_revision(read_sink(spark, table_path).select(*COLUMNS))
 
 
 def scan_json_documents(spark: SparkSession, path: str, rejects_path: str) -> DataFrame:
@@ -80,6 +86,11 @@ def _features(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=AXES, outputCol="features").transform(df)
 
 
+def write_json(rows: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write JSON lines to a new folder. A single file sends all rows through one task."""
+    (rows.coalesce(1) if single_file else rows).write.mode("errorifexists").json(path)
+
+
 def _tree() -> DecisionTreeClassifier:
     # Spark's defaults: Gini impurity, depth 5, 32 bins.
     return DecisionTreeClassifier(labelCol="label", featuresCol="features")
@@ -91,15 +102,15 @@ def _held_out(df: DataFrame, key: str = "doc_id"):
 
 
 def shake_tree_predictions(spark: SparkSession, base: str) -> DataFrame:
-    """Decision tree on the raw axes; held-out predictions written as one
-    JSON-lines file, returned with the accuracy on every row."""
+    """Decision tree on the raw axes; held-out predictions written as
+    JSON lines, returned with the accuracy on every row."""
     docs = labelled(current_docs(spark, base)).withColumn("label", F.col("class").cast("double"))
     train, test = _held_out(docs)
     model = _tree().fit(_features(train))
     pred = (model.transform(_features(test))
             .select("doc_id", "class", F.col("prediction").cast("int").alias("prediction")))
     out = run_dir(spark, "shake_tree_predictions")
-    pred.repartition(1).write.mode("errorifexists").json(out)
+    write_json(pred, out)
     written = spark.read.schema("doc_id string, class int, prediction int").json(out)
     acc = written.agg(F.avg((F.col("prediction") == F.col("class")).cast("double")).alias("accuracy"))
     return (written.withColumn("_g", F.lit(0))
@@ -112,12 +123,12 @@ def _kmeans(df: DataFrame, k: int = 13, seed: int = 1):
 
 def shake_kmeans_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Cluster every current document with valid axes into 13 groups and write
-    the assignments as one JSON-lines file (failing if the path exists)."""
+    the assignments as JSON lines (failing if the path exists)."""
     docs = current_docs(spark, base).where(axes_present()).persist()
     model = _kmeans(docs)
     pred = model.transform(_features(docs)).select("doc_id", "class", F.col("cluster").cast("int"))
     out = run_dir(spark, "shake_kmeans_predictions")
-    pred.repartition(1).write.mode("errorifexists").json(out)
+    write_json(pred, out)
     return spark.read.schema("doc_id string, class int, cluster int").json(out)
 
 
@@ -170,10 +181,34 @@ def shake_spectral_features(spark: SparkSession, base: str) -> DataFrame:
     return spectral_features(spark, base)
 
 
+def shake_spectral_frames(spark: SparkSession, base: str, length: int = 32) -> DataFrame:
+    """Fourier sums of each axis for frames of ``length`` documents of every session.
+
+    A session is an unbroken run of a sensor's sequence numbers. Its valid documents
+    are cut into frames per class; the sums of a frame are column arithmetic over its
+    few samples.
+    """
+    docs = sessions(current_docs(spark, base), "sensor_id", "seq")
+    series = ["sensor_id", "session", "class"]
+    placed = row_index(labelled(docs).select(*series, "seq", "doc_id", *AXES), ["seq", "doc_id"], "place", series)
+    frames = (placed.groupBy(*series, F.floor(F.col("place") / length).cast("int").alias("frame"))
+              .agg(F.sort_array(F.collect_list(F.struct("place", *AXES))).alias("samples")))
+    n = F.size("samples")
+    rows = frames.withColumn("n", n).withColumn("k", F.explode(F.sequence(F.lit(0), n - 1)))
+
+    def total(axis: str, wave) -> F.Column:
+        # k t modulo n keeps the angle small and exact.
+        terms = F.transform("samples", lambda s, t: s[axis] * wave(2 * math.pi * ((F.col("k") * t) % F.col("n")) / F.col("n")))
+        return F.aggregate(terms, F.lit(0.0), lambda a, v: a + v)
+
+    sums = [total(axis, wave).alias(axis + name) for axis in AXES for name, wave in (("a", F.cos), ("b", F.sin))]
+    return rows.select(*series, "frame", "k", "n", *sums)
+
+
 def shake_spectral_tree(spark: SparkSession, base: str) -> DataFrame:
     """Decision tree on the cosine sums (xa, ya, za) of the class spectra;
-    rows with k divisible by 5 are held out. Predictions are written as one
-    JSON-lines file and returned."""
+    rows with k divisible by 5 are held out. Predictions are written as
+    JSON lines and returned."""
     spec = spectral_features(spark, base).withColumn("label", F.col("class").cast("double"))
     spec = VectorAssembler(inputCols=["xa", "ya", "za"], outputCol="features").transform(spec)
     held = (F.col("k") % 5) == 0
@@ -181,5 +216,5 @@ def shake_spectral_tree(spark: SparkSession, base: str) -> DataFrame:
     pred = (model.transform(spec.where(held))
             .select("class", "k", F.col("prediction").cast("int").alias("prediction")))
     out = run_dir(spark, "shake_spectral_tree")
-    pred.repartition(1).write.mode("errorifexists").json(out)
+    write_json(pred, out)
     return spark.read.schema("class int, k bigint, prediction int").json(out)

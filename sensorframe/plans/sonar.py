@@ -10,13 +10,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DoubleType, IntegerType, LongType, StructField, StructType,
+    LongType, StructField, StructType,
 )
 
 from sensorframe.functions.columns import hash_below
 from sensorframe.operators.features import clean_label, sorted_index, standard_scale_array
 from sensorframe.operators.matrix import full_rows
 from sensorframe.operators.metrics import binary_report
+from sensorframe.operators.minibatch import last_weights, train
 from sensorframe.schema import sonar_csv_schema
 from sensorframe.sources.files import read_delimited, split_rejects
 from sensorframe.sources.tables import read_table
@@ -103,18 +104,16 @@ def model_report(spark: SparkSession, csv_path: str, work: str) -> DataFrame:
     return binary_report(pred, "label_index", "prediction")
 
 
-def distributed_training(spark: SparkSession, csv_path: str, work: str,
-                         batch_per_worker: int = 15) -> DataFrame:
-    """Train the network data-parallel from the CSV: each partition stacks
-    its rows into blocks of ``batch_per_worker`` and contributes gradients
-    that are summed across workers every iteration (mini-batch gradient
-    descent). Returns the loss per iteration; the model is saved in ``work``."""
-    rows, _ = read_sonar_csv(spark, csv_path, keyed=True)
-    data = _labelled(rows)
-    net = _network(max_iter=100, block=batch_per_worker, solver="gd")
-    net.setStepSize(0.5)
-    model = net.fit(data)
-    model.write().overwrite().save(f"{work}/model")
-    hist = model.summary().objectiveHistory
-    schema = StructType([StructField("iteration", IntegerType()), StructField("loss", DoubleType())])
-    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(hist)], schema)
+def distributed_training(spark: SparkSession, csv_path: str, work: str, passes: int = 20,
+                         batch_per_worker: int = 15, workers: int = 8) -> DataFrame:
+    """Train the network from the CSV in mini-batches on every worker.
+
+    Returns the loss of every worker's steps. Rows and weights are stored in
+    ``work``; called again with more passes, training goes on from there.
+    """
+    if last_weights(spark, work)[1] is None:
+        rows, _ = read_sonar_csv(spark, csv_path, keyed=True)
+        ready = _labelled(rows).select("sample_id", "features", F.col("label_index").alias("label"))
+        ready.repartition(workers, "sample_id").write.mode("overwrite").parquet(f"{work}/rows")
+    stored = spark.read.parquet(f"{work}/rows")
+    return train(stored, [BANDS, 30, len(LABEL_CODES)], work, passes, batch_per_worker)

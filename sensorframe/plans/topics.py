@@ -12,9 +12,12 @@ from sensorframe.functions.columns import hash_below
 from sensorframe.operators.features import (
     one_hot, present_ranks, vocabulary, vocabulary_ranks,
 )
+from sensorframe.operators.ordering import row_index
+from sensorframe.operators.tiles import multiply_tiles, to_tiles
 from sensorframe.sources.tables import read_table
 
 VOCAB_SIZE = 1000
+FIRST_WORD = 3  # smaller tokens start an item or stand for rare words
 
 
 def _wires(spark: SparkSession, base: str) -> DataFrame:
@@ -37,6 +40,20 @@ def topic_bag_of_words(spark: SparkSession, base: str) -> DataFrame:
     return wires.select("wire_id", present_ranks(F.col("tokens"), ranks).alias("present"))
 
 
+def word_topic_counts(spark: SparkSession, base: str) -> DataFrame:
+    """How often each word occurs in the newswires of each topic: (word, topic, n) where n is not 0.
+
+    This is the product of the word-by-wire and the wire-by-topic matrix.
+    """
+    wires = row_index(_wires(spark, base), ["wire_id"], "wire")
+    words = (wires.select("wire", F.explode("tokens").alias("word")).where(F.col("word") >= FIRST_WORD)
+             .groupBy(F.col("word").alias("i"), F.col("wire").alias("j")).agg(F.count("*").cast("double").alias("v")))
+    topics = wires.select(F.col("wire").alias("i"), F.col("topic").alias("j"), F.lit(1.0).alias("v"))
+    product = multiply_tiles(to_tiles(words), to_tiles(topics))
+    return product.select(F.col("i").cast("int").alias("word"), F.col("j").cast("int").alias("topic"),
+                          F.col("v").cast("long").alias("n"))
+
+
 def topic_one_hot(spark: SparkSession, base: str) -> DataFrame:
     """Indicator vector over all topics (K = largest topic + 1)."""
     wires = _wires(spark, base).select("wire_id", "topic")

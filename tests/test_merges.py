@@ -1,46 +1,20 @@
-"""Merged tables survive stops, repeats and reordering; the revisions are made up for the tests."""
+"""Tables kept by batches survive repeats and reordering; the revisions are made up for the tests."""
 
 from __future__ import annotations
 
 import random
 
-import pytest
+from sensorframe.plans import shake
 
-from sensorframe.operators import revisions
+SCHEMA = "doc_id string, rev string, sensor_id string, seq long, class int, x double, y double, z double"
 
-SCHEMA = "doc_id string, rev string, x double"
 
-
-def test_merges_survive_stops_repeats_and_reordering(spark, tmp_path, monkeypatch):
-    rows = [(f"d{i % 40}", f"{1 + i // 40}-{i:04x}", float(i)) for i in range(200)]
+def test_current_documents_after_repeats_and_reordering(spark, tmp_path):
+    rows = [(f"d{i % 40}", f"{1 + i // 40}-{i:04x}", "s", i, 0, float(i), None, 0.0) for i in range(200)]
+    latest = {row[0]: row for row in rows}
     random.Random(1).shuffle(rows)
     batches = [spark.createDataFrame(rows[i::4], SCHEMA) for i in range(4)]
     table = str(tmp_path / "table")
-
-    def state():
-        return {tuple(r) for r in revisions.read_merged(spark, table).collect()}
-
-    revisions.merge_latest(spark, batches[0].limit(0), table, buckets=8)
-    assert state() == set()
-    revisions.merge_latest(spark, batches[2], table)
-    before = state()
-    with monkeypatch.context() as stopped:
-        stopped.setattr(revisions, "publish_manifest", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt()))
-        with pytest.raises(KeyboardInterrupt):
-            revisions.merge_latest(spark, batches[0], table)
-    assert state() == before
-    for i in (3, 0, 1, 0, 2):
-        revisions.merge_latest(spark, batches[i], table)
-    latest = {}
-    for doc, rev, x in rows:
-        if doc not in latest or int(rev.split("-")[0]) > int(latest[doc][1].split("-")[0]):
-            latest[doc] = (doc, rev, x)
-    assert state() == set(latest.values())
-
-
-def test_a_second_writer_is_refused(spark, tmp_path):
-    table, batch = str(tmp_path / "table"), spark.createDataFrame([("a", "1-0", 1.0)], SCHEMA)
-    revisions.merge_latest(spark, batch, table)
-    version, manifest = revisions.latest_manifest(spark, table)
-    with pytest.raises(RuntimeError):
-        revisions.publish_manifest(spark, table, version, manifest)
+    for i in (2, 3, 0, 1, 0, 2):
+        shake.upsert_latest(batches[i], table, i)
+    assert {tuple(r) for r in shake.read_current(spark, table).collect()} == set(latest.values())
