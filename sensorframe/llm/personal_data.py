@@ -62,12 +62,12 @@ OTHERS = [
     "date_format(date_add(date '1990-01-01', int(r % 20000)), '{}')".format(form)
     for form in ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "yyyy-MM-dd HH", "yyyyMMdd", "yyyy/MM/dd - yyyy/MM/dd")
 ] + ["concat(1900 + r % 150, '-', 1900 + r div 7 % 150)", "concat(2000 + r % 40, '-', right(r, 6))",
-     "concat(right(r, 4), '-', left(r, 6))", "right(r, 8)", "right(r, 12)", "concat('No. ', right(r, 10))",
+     "concat(right(r, 4), '-', left(r, 6))", "right(r, 8)", "right(r, 12)", "right(r, 14)", "string(r)", "concat(r, left(r, 3))", "concat('No. ', right(r, 10))",
      "concat_ws('.', r % 20, r div 7 % 30, r div 11 % 9000)", "concat_ws(' ', 1 + r % 9, left(r, 3), right(r, 3))",
      "concat('978-', 1 + r % 9, '-', right(r, 2), '-', left(r, 6), '-', r % 10)", "concat('3.', right(r, 9))",
      "concat('see @name', r % 100)", "concat_ws('.', 256 + r % 700, left(r, 2), right(r, 1), r % 100)"]
 FEATURES = ("kind_at", "length", "digits", "letters", "marks", "blanks", "dots", "plus", "groups", "first_group",
-            "second_group", "last_group", "largest", "luhn", "ends_in_name", "word_before", "colon_before", "digit_after")
+            "second_group", "last_group", "largest", "luhn", "zeros", "ends_in_name", "word_before", "colon_before", "digit_after")
 
 
 def _spans(kind: str, pattern: str, strict: bool) -> Column:
@@ -123,6 +123,7 @@ def _features() -> list[Column]:
         "plus": _count("body", "+"), "groups": F.size(groups), "first_group": size(1), "second_group": size(2),
         "last_group": size(-1), "largest": F.least(F.coalesce(F.array_max(numbers), F.lit(0)), F.lit(9999)),
         "luhn": F.coalesce(F.call_function("luhn_check", digits), F.lit(False)).cast("int"),
+        "zeros": F.col("body").startswith("00").cast("int"),
         "ends_in_name": F.col("body").rlike(r"(?:\.|dot[)\]]\x20?)[A-Za-z]{2,}[^A-Za-z0-9]*$").cast("int"),
         "word_before": F.col("before").rlike(r"(?i)(mail|phone|tel|call|fax|contact|card|ip)[^A-Za-z]*$").cast("int"),
         "colon_before": F.col("before").rlike(r":\s*$").cast("int"),
