@@ -3,7 +3,8 @@
 An unpartitioned ``Window.orderBy`` pulls every row into one task. Here the
 ordering key is cut into ranges at approximate quantiles, rows are numbered
 inside each range in parallel, and each range's offset comes from a running
-sum over the (small) table of range totals.
+sum over the (small) table of range totals. A value of the first ordering column
+that holds several ranges' worth of rows is cut further along the second column.
 """
 
 from __future__ import annotations
@@ -13,41 +14,50 @@ from collections.abc import Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, IntegralType, TimestampType
 
 DEFAULT_RANGES = 64
 
 
-def _range_splits(df: DataFrame, key: Column, ranges: int) -> list[float]:
-    """Strictly increasing cut points for ``key``: ``ranges`` ranges, or as many as the
-    session has shuffle partitions if those are more."""
-    ranges = max(ranges, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    probs = [i / ranges for i in range(1, ranges)]
-    row = df.agg(F.percentile_approx(key, probs, 10000).alias("b")).first()
-    cuts = sorted({float(b) for b in (row["b"] or []) if b is not None})
-    return [float("-inf"), *cuts, float("inf")]
+def _quantiles(key: Column, ranges: int) -> Column:
+    return F.percentile_approx(key, [i / ranges for i in range(1, ranges)], 10000)
+
 
+def _orderable(df: DataFrame, column: str) -> bool:
+    return isinstance(df.schema[column].dataType, IntegralType | FractionalType | TimestampType)
 
-def with_range_bucket(df: DataFrame, order_first: str, out: str,
+
+def with_range_bucket(df: DataFrame, order_by: Sequence[str], out: str,
                       ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """Tag each row with the range of its first ordering column.
+    """Tag each row with the range of its first ordering columns.
 
-    The range number grows with the key, so ordering by (range, key) equals
-    ordering by key. Nulls get range -1 and so sort first, as in Spark.
+    The range number grows with the order, so ordering by (range, order_by)
+    equals ordering by order_by. Nulls come first, as in Spark. There are at
+    least as many ranges as the session has shuffle partitions.
     """
-    key = F.col(order_first).cast("double")
-    splits = _range_splits(df, key, ranges)
-    tmp = f"{out}_key"
-    tagged = df.withColumn(tmp, key)
-    if len(splits) < 3:
-        # No cut points (no values, or one distinct value): a single range.
-        return (tagged.withColumn(out, F.when(F.col(tmp).isNull(), F.lit(-1)).otherwise(F.lit(0)))
-                .drop(tmp))
-    bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=out,
-                          handleInvalid="keep").transform(tagged)
-    return (bucketed
-            .withColumn(out, F.when(F.col(tmp).isNull(), F.lit(-1))
-                        .otherwise(F.col(out).cast("int")))
-            .drop(tmp))
+    ranges = max(ranges, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    first, rank = F.col(order_by[0]).cast("double"), F.lit(0)
+    found = [b for b in df.agg(_quantiles(first, ranges).alias("b")).first()["b"] or [] if b == b]
+    # Equal neighbouring quantiles name a value that fills a range of its own.
+    # Beyond 2^53, different whole numbers may be equal as doubles.
+    heavy = sorted({a for a, b in zip(found, found[1:]) if a == b and abs(a) < 2 ** 53})
+    cuts = sorted(set(found) - {float("-inf"), float("inf")})
+    if len(order_by) > 1 and heavy and _orderable(df, order_by[1]):
+        second = F.col(order_by[1]).cast("double")
+        inner = (df.where(first.isin(heavy)).groupBy(first.alias("v")).agg(_quantiles(second, ranges).alias("b")).collect())
+        known = [(r.v, sorted(set(r.b))) for r in inner if r.b]
+        if known:
+            inside = F.try_element_at(F.create_map(*[F.lit(x) for pair in known for x in pair]), first)
+            # Larger values of the first column that share the range follow after all parts of the heavy one.
+            rank = F.when(inside.isNull(), F.lit(ranges)).when(second.isNull(), F.lit(0)).otherwise(
+                F.size(F.filter(inside, lambda c: c <= second)))
+    tagged, place = df.withColumn(f"{out}_key", first), F.lit(0)
+    if cuts:
+        tagged = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol=f"{out}_key",
+                            outputCol=f"{out}_place", handleInvalid="keep").transform(tagged)
+        place = F.col(f"{out}_place")
+    number = F.when(first.isNull(), F.lit(-1)).otherwise(place * (ranges + 1) + rank).cast("int")
+    return tagged.withColumn(out, number).drop(f"{out}_key", f"{out}_place")
 
 
 def running_sum(df: DataFrame, order_by: Sequence[str], weight: str | None = None,
@@ -64,7 +74,7 @@ def running_sum(df: DataFrame, order_by: Sequence[str], weight: str | None = Non
     order_by = list(order_by)
     w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
     rb = f"_{out}_range"
-    tagged = with_range_bucket(df, order_by[0], rb, ranges).withColumn(f"_{out}_w", w)
+    tagged = with_range_bucket(df, order_by, rb, ranges).withColumn(f"_{out}_w", w)
     within = Window.partitionBy(*partition_by, rb).orderBy(*order_by)
     local = tagged.withColumn(
         f"_{out}_local",
@@ -76,7 +86,7 @@ def running_sum(df: DataFrame, order_by: Sequence[str], weight: str | None = Non
                             F.coalesce(F.sum(f"_{out}_t").over(before), F.lit(0))
                             .alias(f"_{out}_base"))
     if not partition_by:
-        # One row per range: bounded by ``ranges``.
+        # One row per range: bounded by the square of their number.
         offsets = F.broadcast(offsets)
     joined = local.join(offsets, [*partition_by, rb], "left")
     return (joined

@@ -96,11 +96,11 @@ def test_training_goes_on_where_it_stopped(spark, tmp_path):
     rows = [(v.tolist(), int(v[0] * v[1] > 0)) for v in x]
     spark.createDataFrame(rows, "features array<double>, label int").repartition(4).write.parquet(f"{tmp_path}/rows")
     data = spark.read.parquet(f"{tmp_path}/rows")
-    whole = minibatch.train(data, [4, 16, 2], f"{tmp_path}/whole", 12).collect()
-    minibatch.train(data, [4, 16, 2], f"{tmp_path}/parts", 5)
-    parts = minibatch.train(data, [4, 16, 2], f"{tmp_path}/parts", 12).collect()
+    whole = minibatch.train(data, [4, 16, 2], f"{tmp_path}/whole", 12, 8, 0.3).collect()
+    minibatch.train(data, [4, 16, 2], f"{tmp_path}/parts", 5, 8, 0.3)
+    parts = minibatch.train(data, [4, 16, 2], f"{tmp_path}/parts", 12, 8, 0.3).collect()
     assert len(whole) == len(parts) and np.allclose(sorted(map(tuple, whole)), sorted(map(tuple, parts)))
-    assert sum(r.n_rows for r in whole if r["pass"] == 1) == 600 and max(r.n_rows for r in whole) == 32
+    assert sum(r.n_rows for r in whole if r["pass"] == 1) == 600 and max(r.n_rows for r in whole) == 8
     weights = minibatch.last_weights(spark, f"{tmp_path}/parts")[1]
     found = minibatch.class_chances(weights, [4, 16, 2], x)[-1].argmax(axis=1)
     assert (found == [r[1] for r in rows]).mean() > 0.9

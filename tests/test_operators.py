@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import math
 
 import numpy as np
@@ -13,7 +14,7 @@ from sensorframe.functions.moments import correlation, kurtosis, skewness
 from sensorframe.operators.histogram import histograms
 from sensorframe.operators.matrix import gram, weighted_product_sum, counting_cells, column_sums
 from sensorframe.operators.metrics import binary_report, cluster_agreement
-from sensorframe.operators.ordering import row_index
+from sensorframe.operators.ordering import row_index, with_range_bucket
 from sensorframe.operators.quantiles import boxplot_stats, exact_quantiles
 from sensorframe.operators.spectral import fourier_series
 
@@ -168,3 +169,17 @@ def test_number_text(spark):
     df = spark.createDataFrame([(40.0,), (40.5,), (20.0,), (1e7,), (0.0001,)], "x double")
     got = [r[0] for r in df.select(number_text("x")).collect()]
     assert got == ["40", "40.5", "20", "10000000", "0.0001"]
+
+
+def test_a_frequent_first_value_spreads_over_ranges(spark):
+    rng = random.Random(2)
+    rows = [(5.0 if rng.random() < 0.8 else rng.choice([None, float("nan"), 1.0, 5.5, 9.0]), rng.choice([None, i]), i)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "k double, second int, id int").repartition(6)
+    got = row_index(df, ["k", "second", "id"], "pos", ranges=16).collect()
+
+    def order(r):  # nulls first, NaN last
+        return (r.k is not None, r.k != r.k, 0 if r.k is None or r.k != r.k else r.k, r.second is not None, r.second or 0, r.id)
+    assert [r.pos for r in sorted(got, key=order)] == list(range(3000))
+    sizes = with_range_bucket(df, ["k", "second"], "range", 16).where("second is not null").groupBy("range").count()
+    assert max(r["count"] for r in sizes.collect()) < 300
