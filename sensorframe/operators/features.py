@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import is_valid
 
+LOOKUP_GROUPS = 512  # small maps that a vocabulary is dealt out to
+
 
 class _RangeParams(HasInputCols, HasOutputCols):
     mins = Param(Params._dummy(), "mins", "fitted minimum per input",
@@ -146,25 +148,19 @@ def vocabulary(df: DataFrame, tokens: str, size: int, min_token: int = 3) -> Dat
 
 
 def vocabulary_ranks(vocab: DataFrame, token: str = "token", rank: str = "rank") -> Column:
-    """A literal map token -> rank for a bounded vocabulary (at most a few
-    thousand entries), so lookups run inside each task with no join."""
-    pairs = vocab.select(token, rank).collect()
-    if not pairs:
-        return F.create_map().cast("map<int,int>")
-    keys = F.array(*[F.lit(int(r[0])) for r in pairs])
-    vals = F.array(*[F.lit(int(r[1])) for r in pairs])
-    return F.map_from_arrays(keys, vals)
+    """Ranks of a bounded vocabulary (at most a few thousand entries) as a literal for ``present_ranks``.
+
+    Spark searches a map's keys one by one, so tokens are dealt out to many small maps.
+    """
+    groups: list[dict[int, int]] = [{} for _ in range(LOOKUP_GROUPS)]
+    for r in vocab.select(token, rank).collect():
+        groups[r[0] % LOOKUP_GROUPS][r[0]] = r[1]
+    return F.array(*[F.create_map(*[F.lit(int(x)) for pair in g.items() for x in pair]).cast("map<int,int>")
+                     for g in groups])
 
 
 def present_ranks(tokens: Column, ranks: Column) -> Column:
     """Ascending, distinct vocabulary ranks of the tokens in an array."""
     looked = F.transform(F.coalesce(tokens, F.array().cast("array<int>")),
-                         lambda t: F.element_at(ranks, t))
+                         lambda t: F.try_element_at(F.get(ranks, F.pmod(t, F.lit(LOOKUP_GROUPS))), t))
     return F.array_sort(F.array_distinct(F.filter(looked, lambda r: r.isNotNull())))
-
-
-def binary_vector(present: Column, size: int) -> Column:
-    """Dense 0/1 array of ``size`` from ascending positions."""
-    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
-                       lambda k: F.when(F.array_contains(present, k), F.lit(1.0))
-                       .otherwise(F.lit(0.0)))

@@ -57,22 +57,6 @@ def cbind(a: DataFrame, b: DataFrame, a_cols: int) -> DataFrame:
         b.select("i", (F.col("j") + F.lit(a_cols)).alias("j"), "v"))
 
 
-def cell_sum(cells: DataFrame) -> DataFrame:
-    return cells.agg(F.count(F.lit(1)).alias("n_cells"),
-                     F.coalesce(F.sum("v"), F.lit(0.0)).alias("total"))
-
-
-def multiply(a: DataFrame, b: DataFrame) -> DataFrame:
-    """A B for cell tables: join on the inner index, sum per output cell.
-
-    Suited to sparse operands; partial aggregation collapses products per
-    output cell inside each task before the shuffle.
-    """
-    prod = (a.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("va"))
-            .join(b.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("vb")), "k"))
-    return prod.groupBy("i", "j").agg(F.sum(F.col("va") * F.col("vb")).alias("v"))
-
-
 def gram(df: DataFrame, array_col: str, width: int) -> DataFrame:
     """AᵀA for the matrix whose rows are the ``width``-long arrays of
     ``array_col``: every cell (i, j) in 0..width-1, zeros included.

@@ -4,15 +4,15 @@ counted-values pass for exact quantiles), reshaped to one row per column."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import is_valid
-from sensorframe.functions.moments import (
-    correlation, kurtosis, pair_count, skewness, valid_values,
-)
+from sensorframe.functions.moments import kurtosis, skewness, valid_values
 from sensorframe.operators.quantiles import exact_quantiles
 
 
@@ -62,26 +62,38 @@ def moments(df: DataFrame, columns: Sequence[str], method: str = "adjusted") ->
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's r for every ordered pair, nulls dropped pair by pair.
 
-    Each unordered pair is computed once in a single aggregate and mirrored.
+    Each task adds up counts, sums and products of all pairs with NumPy. Values are
+    taken from their column's mean, so that no digits are lost in the sums.
     """
-    aggs, pairs = [], []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            k = len(pairs)
-            pairs.append((a, b))
-            xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
-            aggs += [pair_count(xa, xb).alias(f"n_{k}"), correlation(xa, xb).alias(f"r_{k}")]
-    wide = df.agg(*aggs)
-    structs = []
-    for k, (a, b) in enumerate(pairs):
-        r = F.when(F.col(f"n_{k}") >= 2, F.col(f"r_{k}"))
-        structs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                                F.col(f"n_{k}").alias("n_pairs"), r.alias("r")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"),
-                                    F.col(f"n_{k}").alias("n_pairs"), r.alias("r")))
-    return wide.select(F.explode(F.array(*structs)).alias("s")).select(
-        "s.a", "s.b", F.col("s.n_pairs").cast("long").alias("n_pairs"), "s.r")
+    columns, size = list(columns), len(columns)
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    means = values.agg(*[F.coalesce(F.avg(valid_values(c)), F.lit(0.0)).alias(c) for c in columns]).first()
+    centre = np.array(means, float)
+
+    def partial(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((6, size, size))
+        for frame in frames:
+            x = frame.to_numpy(float) - centre
+            there = np.isfinite(x).astype(float)
+            x = np.where(there > 0, x, 0.0)
+            sums, squares = x.T @ there, (x * x).T @ there
+            total += np.stack((there.T @ there, sums, sums.T, squares, squares.T, x.T @ x))
+        a, b = np.indices((size, size)).reshape(2, -1)
+        yield pd.DataFrame(np.column_stack((a, b, total.reshape(6, -1).T)), columns=["i", "j", "n", "x", "y", "xx", "yy", "xy"])
+
+    sums = (values.mapInPandas(partial, "i double, j double, n double, x double, y double, xx double, yy double, xy double")
+            .groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "x", "y", "xx", "yy", "xy")]))
+    names, middle = F.array(*map(F.lit, columns)), F.array(*map(F.lit, centre.tolist()))
+
+    def spread(square: str, plain: str, at: str) -> Column:
+        # Equal values leave no more than rounding errors around their mean.
+        left = F.try_divide(F.col(square) - F.try_divide(F.col(plain) ** 2, "n"), F.col("n"))
+        return F.when(left > (F.get(middle, F.col(at).cast("int")) * 1e-13) ** 2, F.sqrt(left))
+
+    shared = F.try_divide(F.col("xy") - F.try_divide(F.col("x") * F.col("y"), "n"), F.col("n"))
+    r = F.when(F.col("n") >= 2, shared / (spread("xx", "x", "i") * spread("yy", "y", "j")))
+    return sums.select(F.get(names, F.col("i").cast("int")).alias("a"), F.get(names, F.col("j").cast("int")).alias("b"),
+                       F.col("n").cast("long").alias("n_pairs"), r.alias("r"))
 
 
 def quality_audit(df: DataFrame, key: str, ranges: Mapping[str, tuple],
@@ -93,7 +105,7 @@ def quality_audit(df: DataFrame, key: str, ranges: Mapping[str, tuple],
     ``allowed`` to its permitted values; other columns have no rule.
     """
     columns = [c for c in df.columns if c != key]
-    aggs = []
+    aggs, cells = [], []
     for i, c in enumerate(columns):
         x = F.col(c)
         present = is_valid(x) if dict(df.dtypes)[c] in ("double", "float") else x.isNotNull()
@@ -107,9 +119,14 @@ def quality_audit(df: DataFrame, key: str, ranges: Mapping[str, tuple],
         if c in allowed:
             bad = bad | ~x.isin(*allowed[c])
         aggs += [F.count_if(~present).alias(f"n_missing_{i}"),
-                 F.count_if(present & bad).alias(f"n_invalid_{i}"),
-                 F.count_distinct(F.when(present, x)).alias(f"n_distinct_{i}")]
-    per_column = _stack(df.agg(*aggs), columns, ["n_missing", "n_invalid", "n_distinct"])
+                 F.count_if(present & bad).alias(f"n_invalid_{i}")]
+        plain = x + F.lit(0.0) if dict(df.dtypes)[c] in ("double", "float") else x  # -0.0 equals 0.0
+        cells.append(F.struct(F.lit(c).alias("column"), F.when(present, plain).cast("string").alias("value")))
+    # Equal values of a column collapse in each task before they are shuffled.
+    distinct = (df.select(F.explode(F.array(*cells)).alias("s")).select("s.*").where("value is not null").distinct()
+                .groupBy("column").agg(F.count("*").alias("n_distinct")))
+    per_column = (_stack(df.agg(*aggs), columns, ["n_missing", "n_invalid"]).join(distinct, "column", "left")
+                  .withColumn("n_distinct", F.coalesce("n_distinct", F.lit(0))))
     repeats = (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("c"))
                .agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("n_invalid"))
                .select(F.lit("*").alias("column"), F.lit(0).cast("long").alias("n_missing"),

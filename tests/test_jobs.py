@@ -87,7 +87,9 @@ def test_correlation_matrix_symmetric_and_pairwise(spark, base):
     pair = df[["weight", "ap_hi"]].dropna()
     assert r[("weight", "ap_hi")].n_pairs == len(pair)
     assert r[("weight", "ap_hi")].r == pytest.approx(pair.weight.corr(pair.ap_hi))
-    assert r[("ap_hi", "weight")].r == r[("weight", "ap_hi")].r
+    assert r[("ap_hi", "weight")].r == pytest.approx(r[("weight", "ap_hi")].r)
+    want = df[sorted({a for a, _ in r})].astype(float).corr()
+    assert all(x.r == pytest.approx(want.loc[x.a, x.b], abs=1e-9) for x in rows)
 
 
 def test_quality_audit_repeats(spark, base):
@@ -95,6 +97,7 @@ def test_quality_audit_repeats(spark, base):
     df = table(base, "cardio_records").drop(columns=["id"])
     assert got["*"].n_invalid == int(df.astype(str).duplicated().sum())
     assert got["weight"].n_missing == int(df.weight.isna().sum())
+    assert {c: got[c].n_distinct for c in df} == df.nunique().to_dict()
 
 
 def test_split_and_scale(spark, base):
