@@ -62,7 +62,7 @@ OTHERS = [
     "date_format(date_add(date '1990-01-01', int(r % 20000)), '{}')".format(form)
     for form in ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "yyyy-MM-dd HH", "yyyyMMdd", "yyyy/MM/dd - yyyy/MM/dd")
 ] + ["concat(1900 + r % 150, '-', 1900 + r div 7 % 150)", "concat(2000 + r % 40, '-', right(r, 6))",
-     "concat(right(r, 4), '-', left(r, 6))", "right(r, 8)", "right(r, 12)", "right(r, 14)", "string(r)", "concat(r, left(r, 3))", "concat('No. ', right(r, 10))",
+     "concat(right(r, 4), '-', left(r, 6))", "right(r, 8)", "right(r, 12)", "right(r, 14)", "string(r)", "concat('00', right(r, 14))", "concat(r, left(r, 3))", "concat('No. ', right(r, 10))",
      "concat_ws('.', r % 20, r div 7 % 30, r div 11 % 9000)", "concat_ws(' ', 1 + r % 9, left(r, 3), right(r, 3))",
      "concat('978-', 1 + r % 9, '-', right(r, 2), '-', left(r, 6), '-', r % 10)", "concat('3.', right(r, 9))",
      "concat('see @name', r % 100)", "concat_ws('.', 256 + r % 700, left(r, 2), right(r, 1), r % 100)"]
