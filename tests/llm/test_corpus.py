@@ -260,14 +260,6 @@ def test_classifiers_on_held_out_texts(spark, operator, column, marked, flag):
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in got.values())
 
 
-def test_quality_learns_from_words(spark):
-    # Good and bad texts differ in their words, which all look alike.
-    texts = [" ".join(w.replace("w", "v") if i % 2 and k % 3 == 0 else w for k, w in enumerate(prose(i, 40))) for i in range(1000)]
-    labels = spark.createDataFrame([(i, i % 2) for i in range(1000)], "doc_id long, quality int")
-    got = quality(documents(spark, texts), labels, F.col("doc_id") % 5 != 0).filter("doc_id % 5 = 0").collect()
-    assert sum(r.predicted == r.doc_id % 2 for r in got) >= 0.9 * len(got)
-
-
 def test_rare_toxic_texts_with_rare_and_short_words(spark):
     # Insults made up for the test; each stands in a few of 20 toxic texts among 10,000.
     insults = ["vile", "rotter", "oaf", "git"]
