@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.config import run_dir
+from sensorframe.operators.asof import latest_known
 from sensorframe.operators.ordering import running_sum
 from sensorframe.operators.revisions import pick_one
-from sensorframe.plans.devices import EVENTS, SAFE_LIMIT, with_temperature
+from sensorframe.plans.devices import EVENTS, SAFE_LIMIT, first_delivery, with_temperature
 from sensorframe.sources.tables import read_table
 
 # Count of each feed: its table, device column, key and time (documents carry none).
@@ -68,3 +69,22 @@ def thermostat_alert_episodes(spark: SparkSession, base: str) -> DataFrame:
         F.max(F.when(critical, F.col("temp"))).alias("max_temp"),
         F.max(F.when(~critical, F.col("received_at"))).alias("recovered_at"),
     ).where("n_messages > 0").drop("safe_before")
+
+
+def washing_ambient_temperature(spark: SparkSession, base: str) -> DataFrame:
+    """Each washing reading with the temperature last reported at its machine's site.
+
+    This tells hot machines from hot rooms. A reading and a message count once; a message
+    counts from its first delivery on. The ambient columns are null where the site has
+    reported nothing yet.
+    """
+    sites = read_table(spark, base, "devices").select("device_id", "site")
+    readings = (read_table(spark, base, "washing_readings").select("reading_id", "machine_id", "ts", "temperature")
+                .dropDuplicates(["reading_id"])
+                .join(sites.withColumnRenamed("device_id", "machine_id"), "machine_id", "left"))
+    messages = with_temperature(read_table(spark, base, EVENTS)).select("msg_id", "received_at", "device_id", "temp")
+    reported = (first_delivery(messages).where("temp is not null").join(sites, "device_id")
+                .select("site", "received_at", "msg_id", "temp"))
+    return latest_known(readings, reported, "site", "ts", ["received_at", "msg_id"]).select(
+        "reading_id", "machine_id", "ts", "temperature", "site", F.col("known.msg_id").alias("ambient_msg_id"),
+        F.col("known.received_at").alias("ambient_at"), F.col("known.temp").alias("ambient_temp"))

@@ -1,8 +1,12 @@
-"""Newswire topics: vocabulary, binary bag of words, one-hot topics and a
-dense network over word presence."""
+"""Newswire topics: vocabulary, binary bag of words, one-hot topics, a dense
+network over word presence and wires whose words fit another topic."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
@@ -82,3 +86,44 @@ def topic_classifier(spark: SparkSession, base: str, hidden: int = 512,
     model = net.fit(data.where(~test))
     return model.transform(data.where(test)).select(
         "wire_id", "topic", F.col("prediction").cast("int").alias("prediction"))
+
+
+def topic_misfits(spark: SparkSession, base: str) -> DataFrame:
+    """Newswires whose words fit another topic better than their own: candidates for a wrong label.
+
+    A topic is the count of its wires that hold each vocabulary word, without the wire that is
+    compared with it. Fit is the cosine of these counts and the wire's words. Of topics
+    that fit alike, a wire's own comes first, then the smallest. Wires without vocabulary words
+    have no fit and are no misfits.
+    """
+    wires = _wires(spark, base)
+    ranks = vocabulary_ranks(vocabulary(wires, "tokens", VOCAB_SIZE))
+    present = wires.select("wire_id", "topic", present_ranks(F.col("tokens"), ranks).alias("present"))
+    # One number per topic and vocabulary word, whatever the number of wires.
+    counts = present.select("topic", F.explode_outer("present").alias("rank")).groupBy("topic", "rank").count().toPandas()
+    topics = np.sort(counts["topic"].unique())
+    held = np.zeros((len(topics), VOCAB_SIZE))
+    some = counts.dropna(subset="rank")
+    held[np.searchsorted(topics, some["topic"]), some["rank"].astype(int)] = some["count"]
+    squares = (held ** 2).sum(axis=1)
+
+    def fits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for wires in batches:
+            rows = []
+            for topic, words in zip(wires["topic"], wires["present"]):
+                if words is None or not len(words):
+                    rows.append((None, None, None, False))
+                    continue
+                own, inside = np.searchsorted(topics, topic), held[:, words]
+                shared, lengths = inside.sum(axis=1), squares.copy()
+                shared[own] -= len(words)
+                lengths[own] -= (2 * inside[own] - 1).sum()
+                cosine = shared / np.sqrt(np.maximum(lengths, 1) * len(words))
+                alike = cosine >= cosine.max() - 1e-9
+                best = own if alike[own] else int(np.argmax(alike))
+                rows.append((cosine[own], topics[best], cosine.max(), best != own))
+            fit = pd.DataFrame(rows, columns=["own_similarity", "best_topic", "best_similarity", "misfit"], index=wires.index)
+            yield pd.concat([wires[["wire_id", "topic"]], fit.astype({"best_topic": "Int32"})], axis=1)
+
+    return present.mapInPandas(fits, "wire_id long, topic int, own_similarity double, best_topic int, "
+                                     "best_similarity double, misfit boolean")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorframe.config import run_dir
@@ -75,3 +75,46 @@ def vibration_health_score(spark: SparkSession, base: str) -> DataFrame:
     scored = model.transform(data).withColumn("p", positive_probability())
     return scored.groupBy("run_id", "label").agg(F.avg("p").alias("score")).select(
         "run_id", "label", "score")
+
+
+def gapless(samples: DataFrame, key: str, at: str, values: list[str]) -> DataFrame:
+    """Series without gaps: (key, axis, at, value) for every position of each series.
+
+    A series reaches from the smallest to the largest position of its key. Missing
+    positions and values lie on the line between their neighbours, or equal the nearest
+    one at either end. Columns of ``values`` without any value have no rows. Each
+    value fills the gap that follows it, so nothing is joined with a list of positions.
+    """
+    cells = F.array(*[F.struct(F.lit(v).alias("axis"), F.col(v).alias("value")) for v in values])
+    ends = samples.groupBy(key).agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    along = Window.partitionBy(key, "axis").orderBy(at)
+    valid = (samples.select(key, at, F.explode(cells).alias("c")).select(key, "c.axis", at, "c.value")
+             .where(is_valid("value")).join(ends, key)
+             .withColumn("next", F.lead(at).over(along)).withColumn("then", F.lead("value").over(along))
+             .withColumn("begins", F.lag(at).over(along).isNull()))
+    start = F.when(F.col("begins"), F.col("first")).otherwise(F.col(at))
+    stop = F.coalesce(F.col("next") - 1, F.col("last"))
+    share = F.greatest(F.col("p") - F.col(at), F.lit(0)) / (F.col("next") - F.col(at))
+    return (valid.withColumn("p", F.explode(F.sequence(start, stop)))
+            .select(key, "axis", F.col("p").alias(at),
+                    F.coalesce(F.col("value") + (F.col("then") - F.col("value")) * share, "value").alias("value")))
+
+
+def vibration_fault_frequencies(spark: SparkSession, base: str) -> DataFrame:
+    """Mean power of healthy and of broken runs per axis and full hertz, to see which frequencies betray a fault.
+
+    The mean of a series is no vibration, so frequency 0 has no power of its own.
+    """
+    runs = read_table(spark, base, "vibration_runs").select("run_id", "label", "sample_hz")
+    samples = distinct_samples(spark, base).join(runs.select("run_id"), "run_id", "left_semi")
+    sizes = samples.groupBy("run_id").agg((F.max("n") - F.min("n") + 1).cast("long").alias("size")).join(runs, "run_id")
+    spectra = fourier_series(gapless(samples, "run_id", "n", AXES), ["run_id", "axis"], ["n"], ["value"])
+    power = F.when(F.col("k") == 0, 0.0).otherwise((F.col("value_re") ** 2 + F.col("value_im") ** 2) / F.col("size") ** 2)
+    hertz = F.expr("k * sample_hz div size")
+    per_run = (spectra.join(sizes, "run_id").where(F.col("k") <= F.floor(F.col("size") / 2))
+               .groupBy("run_id", "label", "axis", hertz.alias("hz")).agg(F.sum(power).alias("power")))
+    healthy, broken = F.col("label") == 1, F.col("label") == 0
+    return per_run.groupBy("axis", "hz").agg(
+        F.count_if(healthy).alias("n_healthy"), F.count_if(broken).alias("n_broken"),
+        F.avg(F.when(healthy, F.col("power"))).alias("healthy_power"),
+        F.avg(F.when(broken, F.col("power"))).alias("broken_power"))
