@@ -5,6 +5,10 @@ a mixture in which toxic ones hold a known share, the class prior. The risk of
 taking unlabelled texts for clean is corrected by that share of the risk on
 confirmed toxic ones; where the corrected part falls below zero, the model is
 overfitting, and that step is taken back.
+
+Two kinds of stems have a weight. A telling one makes a text toxic by itself, however
+long the text is. Mild ones are merely more frequent in toxic texts that hold no telling
+one; they count together, and in long texts by their share.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ CONFIRMED = 6_000    # most toxic texts learned from
 UNLABELLED = 12_000  # most unlabelled texts learned from
 STEMS = (4, 5, 6)    # a word's first bytes, so that inflected forms meet; shorter words count whole
 BUCKETS = 1 << 20
+PLAIN = 100          # stems up to which mild ones count in full
 
 
 def stems(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -64,53 +69,79 @@ def occurrences(docs: DataFrame) -> tuple[np.ndarray, int]:
     return counts[:-1], int(counts[-1])
 
 
+def share(bounds: np.ndarray) -> np.ndarray:
+    """How much a mild stem counts in each text."""
+    return PLAIN / np.maximum(np.diff(bounds), PLAIN)
+
+
+def choose(values: np.ndarray, bounds: np.ndarray, everywhere: tuple, prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """Telling and mild stems of confirmed toxic texts, compared with the counts in all texts.
+
+    A telling stem makes a text toxic with a chance of three in four and occurs in one of
+    200 toxic texts. Among toxic texts without one, a mild stem is half as frequent again as in all
+    texts, by six deviations.
+    """
+    (in_all, n_all), n = everywhere, len(bounds) - 1
+    found = np.bincount(values, minlength=BUCKETS)
+    telling = (found >= max(3, 0.005 * n)) & (prior * found / n > 0.75 * in_all / n_all)
+    unexplained = row_sums(telling[values].astype(float), bounds) == 0
+    rest = np.bincount(values[np.repeat(unexplained, np.diff(bounds))], minlength=BUCKETS)
+    usual, n_rest = np.minimum(in_all / n_all, 1), max(int(unexplained.sum()), 1)
+    above = rest - n_rest * usual
+    mild = ~telling & (rest >= 10) & (above > 0.5 * n_rest * usual) & (above ** 2 > 36 * n_rest * usual * (1 - usual))
+    return np.flatnonzero(telling), np.flatnonzero(mild)
+
+
 def fit(toxic: tuple, unlabelled: tuple, everywhere: tuple, prior: float, steps: int = 600, rate: float = 0.1,
-        penalty: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Weights of all buckets and the intercept, by Adam on the non-negative risk.
+        penalty: float = 1e-4) -> tuple[np.ndarray, np.ndarray, float]:
+    """Weights of telling stems, of mild stems and the intercept, by Adam on the non-negative risk.
 
-    Only stems that make a text toxic with a chance of three in four, and occur in one
-    of 200 toxic texts, get a weight; long clean texts add up no noise. The chance
-    comes from ``everywhere``, the counts in all texts, as a sample holds too few
-    toxic texts where these are rare.
+    Other stems have no weight, so that long clean texts add up no noise. Stems are chosen by
+    their counts in all texts, as a sample holds too few toxic texts where these are rare.
     """
     (pv, pb), (uv, ub) = toxic, unlabelled
     n_p, n_u = len(pb) - 1, len(ub) - 1
-    in_p, (in_all, n_all) = np.bincount(pv, minlength=BUCKETS), everywhere
-    weights = np.zeros(BUCKETS)
+    weights = np.zeros((2, BUCKETS))
     if not n_p or not n_u:
-        return weights, -10.0
-    chosen = np.flatnonzero((in_p >= max(3, 0.005 * n_p)) & (prior * in_p / n_p > 0.75 * in_all / n_all))
+        return *weights, -10.0
+    telling, mild = choose(pv, pb, everywhere, prior)
+    chosen = np.concatenate((telling, mild))
     place = np.full(BUCKETS, len(chosen))
     place[chosen] = np.arange(len(chosen))
 
     def entries(values, bounds):
         of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         kept = place[values] < len(chosen)
-        return place[values][kept], of[kept]
+        at, of = place[values][kept], of[kept]
+        return at, of, np.where(at < len(telling), 1.0, share(bounds)[of])
 
-    (pf, po), (uf, uo) = entries(pv, pb), entries(uv, ub)
+    positive, mixed = entries(pv, pb), entries(uv, ub)
     w = np.zeros(len(chosen) + 1)
     w[-1] = np.log(prior / (1 - prior))
     mean, square = np.zeros_like(w), np.zeros_like(w)
 
-    def slope(f, o, per_text):
-        return np.append(np.bincount(f, per_text[o], len(chosen)), per_text.sum())
+    def margin(rows, n):
+        at, of, x = rows
+        return np.bincount(of, w[at] * x, n) + w[-1]
+
+    def slope(rows, per_text):
+        at, of, x = rows
+        return np.append(np.bincount(at, per_text[of] * x, len(chosen)), per_text.sum())
 
     for step in range(1, steps + 1):
-        gp = np.bincount(po, w[pf], n_p) + w[-1]
-        gu = np.bincount(uo, w[uf], n_u) + w[-1]
+        gp, gu = margin(positive, n_p), margin(mixed, n_u)
         as_clean = np.logaddexp(0, gu).mean() - prior * np.logaddexp(0, gp).mean()
-        clean = (slope(uf, uo, _softplus_slope(gu)) / n_u - slope(pf, po, _softplus_slope(gp)) * prior / n_p)
+        clean = slope(mixed, _softplus_slope(gu)) / n_u - slope(positive, _softplus_slope(gp)) * prior / n_p
         if as_clean < 0:
             grad = -clean
         else:
-            grad = clean - slope(pf, po, _softplus_slope(-gp)) * prior / n_p
+            grad = clean - slope(positive, _softplus_slope(-gp)) * prior / n_p
         grad[:-1] += penalty * prior * w[:-1]
         mean = 0.9 * mean + 0.1 * grad
         square = 0.999 * square + 0.001 * grad ** 2
         w -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
-    weights[chosen] = w[:-1]
-    return weights, float(w[-1])
+    weights[0, telling], weights[1, mild] = w[:len(telling)], w[len(telling):-1]
+    return *weights, float(w[-1])
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, training: Column) -> DataFrame:
@@ -127,10 +158,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, training: Column) -> DataFrame:
     prior = known.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
     pv, pb, _ = sample(docs, labels, training & (F.col("toxic") == 1), CONFIRMED, "toxic", stems)
     uv, ub, _ = sample(docs, labels, training, UNLABELLED, "toxic", stems)
-    weights, intercept = fit((pv, pb), (uv, ub), occurrences(docs), min(max(prior, 1e-9), 0.9999))
-    weights = weights.astype(np.float32)
+    telling, mild, intercept = fit((pv, pb), (uv, ub), occurrences(docs), min(max(prior, 1e-9), 0.9999))
+    telling, mild = telling.astype(np.float32), mild.astype(np.float32)
 
     def score(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        return _softplus_slope(row_sums(weights[values].astype(np.float64), bounds) + intercept)
+        return _softplus_slope(row_sums(telling[values], bounds) + row_sums(mild[values], bounds) * share(bounds) + intercept)
 
     return scored(docs, score, stems).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

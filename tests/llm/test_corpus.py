@@ -271,6 +271,18 @@ def test_rare_toxic_texts_with_rare_and_short_words(spark):
     assert {r.doc_id for r in got} == set(toxic) and held_out
 
 
+def test_mild_words_that_are_toxic_together(spark):
+    # Made-up words: toxic texts hold six of ten, clean ones two.
+    rng = random.Random(5)
+    toxic = [rng.random() < 0.3 for _ in range(4000)]
+    texts = [" ".join(prose(i, 30) + rng.sample([f"mild{k}" for k in "abcdefghij"], 6 if t else 2)) for i, t in enumerate(toxic)]
+    labels = spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic)], "doc_id long, toxic int")
+    got = {r.doc_id: r.predicted for r in toxicity(documents(spark, texts), labels, F.col("doc_id") % 5 != 0).collect()}
+    held_out = range(0, 4000, 5)
+    assert sum(got[i] == toxic[i] for i in held_out) >= 0.95 * len(held_out)
+    assert sum(got[i] for i in held_out if toxic[i]) >= 0.9 * sum(toxic[i] for i in held_out)
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
