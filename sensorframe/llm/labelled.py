@@ -48,7 +48,7 @@ def sample(docs: DataFrame, labels: DataFrame, wanted: Column, most: int, label:
     lists = rows.column("features").combine_chunks()
     lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
     sizes = np.diff(lists.offsets.to_numpy())
-    return (lists.flatten().to_numpy().astype(np.int64), np.concatenate(([0], np.cumsum(sizes))),
+    return (lists.flatten().to_numpy(), np.concatenate(([0], np.cumsum(sizes))),
             rows.column("label").to_numpy())
 
 

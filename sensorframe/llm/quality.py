@@ -1,11 +1,12 @@
 """Text quality by a naive Bayes support vector machine.
 
-Features are n-grams of word shapes: letters of one kind and digits in a row
-count once, other signs stay as they are, and a word that repeats the one
-before it is a shape of its own. Shapes tell shouting, debris and repetition
-from prose in any language. An n-gram's indicator is scaled by the log ratio of
-its frequency in good and bad texts; a linear hinge-loss model over the scaled
-indicators is fitted by dual coordinate descent.
+Features are the words of a text and n-grams of word shapes. In a shape, letters
+of one kind and digits in a row count once, other signs stay as they are, and a
+word that repeats the one before it is a shape of its own. Shapes tell shouting,
+debris and repetition from prose in any language, words tell what a text is
+about. A feature's indicator is scaled by the log ratio of its frequency in good
+and bad texts; a linear hinge-loss model over the scaled indicators is fitted by
+dual coordinate descent.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ _KIND[65:91] = 3
 _KIND[48:58] = 2
 
 
-def shapes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Distinct hashed n-grams of the word shapes of each text."""
+def features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Distinct hashed words and n-grams of word shapes of each text."""
     for part in hashed_words(texts, lower=False):
         kinds = _KIND[part.data]
         first = np.zeros(len(kinds) + 1, bool)
@@ -54,7 +55,7 @@ def shapes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         again[1:] = part.hashes[1:] == part.hashes[:-1]
         shape[again] = 7
         of = np.repeat(np.arange(part.count), np.diff(part.bounds))
-        found, owners, gram = [shape], [of], shape
+        found, owners, gram = [shape, part.hashes], [of, of], shape
         for n in range(2, LONGEST + 1):
             gram = mix(gram[:-1] + np.uint64(n)) + shape[n - 1:] if len(shape) >= n else shape[:0]
             whole = of[:len(gram)] == of[n - 1:]
@@ -76,24 +77,25 @@ def fit(values: np.ndarray, bounds: np.ndarray, good: np.ndarray, cost: float =
     Classes weigh alike however many texts each has.
     """
     good = good.astype(bool)
-    of = np.repeat(np.arange(len(good)), np.diff(bounds))
+    of = np.repeat(np.arange(len(good), dtype=np.int32), np.diff(bounds))
     if good.all() or not good.any():
         return np.append(np.zeros(BUCKETS), 1.0 if good.any() or not len(good) else -1.0)
-    ratio = _ratios(values, of, good)
+    ratio = _ratios(values, of, good).astype(np.float32)
     scaled = ratio[values]
-    norms = np.sqrt(np.maximum(row_sums(scaled ** 2, bounds), 1e-12))
-    scaled = scaled / norms[of]
+    norms = np.sqrt(np.maximum(row_sums(scaled ** 2, bounds), 1e-12)).astype(np.float32)
+    scaled /= norms[of]
     limit = np.where(good, cost * len(good) / (2 * good.sum()), cost * len(good) / (2 * (~good).sum()))
     sign, alpha, w = np.where(good, 1.0, -1.0), np.zeros(len(good)), np.zeros(BUCKETS + 1)
-    rows = [(np.append(values[a:b], BUCKETS), np.append(scaled[a:b], 1.0)) for a, b in zip(bounds[:-1], bounds[1:])]
     random = np.random.default_rng(0)
     for _ in range(passes):
         for i in random.permutation(len(good)):
-            at, x = rows[i]
-            gap = sign[i] * (w[at] @ x) - 1
+            at, x = values[bounds[i]:bounds[i + 1]], scaled[bounds[i]:bounds[i + 1]]
+            gap = sign[i] * (w[at] @ x + w[-1]) - 1
             moved = min(max(alpha[i] - gap / 2.0, 0.0), limit[i])  # every row's squared length is 2
             if moved != alpha[i]:
-                w[at] += (moved - alpha[i]) * sign[i] * x
+                step = (moved - alpha[i]) * sign[i]
+                w[at] += step * x
+                w[-1] += step
                 alpha[i] = moved
     return np.append(ratio, w)
 
@@ -117,7 +119,7 @@ def quality(docs: DataFrame, labels: DataFrame, training: Column) -> DataFrame:
     counts as good. An empty table gives no rows, and repeated rows are scored
     as often as they come.
     """
-    parts = [sample(docs, labels, training & (F.col("quality") == side), PER_CLASS, "quality", shapes)
+    parts = [sample(docs, labels, training & (F.col("quality") == side), PER_CLASS, "quality", features)
              for side in (0, 1)]
     values = np.concatenate([p[0] for p in parts])
     bounds = np.concatenate((parts[0][1], parts[1][1][1:] + parts[0][1][-1]))
@@ -128,4 +130,4 @@ def quality(docs: DataFrame, labels: DataFrame, training: Column) -> DataFrame:
     def score(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-2 * np.clip(margins(model, values, bounds), -15, 15)))
 
-    return scored(docs, score, shapes).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return scored(docs, score, features).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

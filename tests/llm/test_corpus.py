@@ -283,6 +283,14 @@ def test_mild_words_that_are_toxic_together(spark):
     assert sum(got[i] for i in held_out if toxic[i]) >= 0.9 * sum(toxic[i] for i in held_out)
 
 
+def test_quality_that_shows_in_words_alone(spark):
+    # Good and bad texts use different made-up words of the same length.
+    texts = [" ".join(f"{'ab'[i % 2]}{w:0>4}" for w in prose(i, 30)) for i in range(400)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+    got = quality(documents(spark, texts), labels, F.col("doc_id") % 5 != 0).filter("doc_id % 5 = 0").collect()
+    assert sum(r.predicted == r.doc_id % 2 for r in got) >= 0.95 * len(got)
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
