@@ -21,7 +21,9 @@ def distinct(features: np.ndarray, owners: np.ndarray, count: int) -> tuple[np.n
 
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of each text's values."""
-    return np.diff(np.concatenate(([0.0], np.cumsum(values, dtype=np.float64)))[bounds])
+    total = np.zeros(len(values) + 1)
+    np.cumsum(values, dtype=np.float64, out=total[1:])
+    return np.diff(total[bounds])
 
 
 def sample(docs: DataFrame, labels: DataFrame, wanted: Column, most: int, label: str,

@@ -123,7 +123,10 @@ def quality(docs: DataFrame, labels: DataFrame, training: Column) -> DataFrame:
              for side in (0, 1)]
     values = np.concatenate([p[0] for p in parts])
     bounds = np.concatenate((parts[0][1], parts[1][1][1:] + parts[0][1][-1]))
-    model = fit(values, bounds, np.concatenate([p[2] for p in parts]) == 1)
+    good = np.concatenate([p[2] for p in parts]) == 1
+    del parts
+    model = fit(values, bounds, good)
+    del values
     if len(model) == BUCKETS + 1:
         model = np.concatenate((np.zeros(BUCKETS), model))
 
