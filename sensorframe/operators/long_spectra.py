@@ -110,7 +110,8 @@ def long_fourier_series(df: DataFrame, keys: Sequence[str], order_by: Sequence[s
     right = _power_of_two(blocks.repartition("series", "block").mapInPandas(_chirp_rows, _ROWS))
     right = right.select("series", "i", F.col("re")[0].alias("c"), F.col("im")[0].alias("d"))
     # The conjugate of the product, so that a forward transform inverts it.
-    product = left.join(right, ["series", "i"]).select(
+    # Both sides are as long as the series, whatever their estimated size.
+    product = left.join(right.hint("merge"), ["series", "i"]).select(
         "series", "n", "bits", "i",
         F.transform(F.arrays_zip("re", "im"), lambda z: z["re"] * F.col("c") - z["im"] * F.col("d")).alias("re"),
         F.transform(F.arrays_zip("re", "im"), lambda z: -z["re"] * F.col("d") - z["im"] * F.col("c")).alias("im"))

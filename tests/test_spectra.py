@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
+from sensorframe.operators.long_spectra import long_fourier_series
 from sensorframe.operators.spectral import fourier_series
 
 
@@ -25,3 +28,10 @@ def test_long_series_equal_numpy(spark):
             assert mine.k.tolist() == list(range(len(z)))
             assert np.allclose(mine.v_re + 1j * mine.v_im, want[:, 0], atol=1e-8)
             assert np.allclose(mine.w_re + 1j * mine.w_im, want[:, 1], atol=1e-8)
+
+
+def test_long_series_are_joined_without_a_broadcast(spark):
+    df = spark.range(3000).selectExpr("'one' AS s", "id AS t", "id % 7.0D AS v")
+    plan = long_fourier_series(df, ["s"], ["t"], ["v"])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[series#\d+, i#\d+L\]", plan)
+    assert not re.search(r"BroadcastHashJoin \[series#\d+, i#", plan)
