@@ -30,6 +30,8 @@ from sensorframe.llm.words import BLANK, Words, hashed_words, mix, tallies
 LONGEST = 5        # words of a phrase
 BITMAP_BITS = 28   # the bitmap of frequent runs takes 2^28 bits, 32 MB
 HELD = 5_000_000   # runs that a task counts at once
+WINDOWS_HELD = 1_000_000  # windows that a task merges at once
+ROWS_SENT = 1 << 14       # windows of a batch that a task hands over
 TOP_GROUPS = 64    # parts in which each language's best phrases are sought first
 LANGUAGES_SENT = 100_000  # totals of so many languages at most go to every task; more are joined by key
 WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
@@ -111,32 +113,59 @@ def _frequent(docs: DataFrame, least: int) -> tuple[np.ndarray, int]:
     return bitmap.view(np.uint64), bits
 
 
+def _merged(parts: list[tuple[np.ndarray, pa.RecordBatch]]) -> tuple[np.ndarray, pa.RecordBatch]:
+    """One row per key, with the sum of its counts."""
+    keys, first, at = np.unique(np.concatenate([key for key, _ in parts]), return_index=True, return_inverse=True)
+    rows = pa.concat_batches([rows for _, rows in parts])
+    n = np.bincount(at, rows.column("n").to_numpy()).astype(np.int64)
+    columns = [column.take(pa.array(first)) for column in rows.columns[:-1]]
+    return keys, pa.RecordBatch.from_arrays([*columns, pa.array(n)], names=rows.schema.names)
+
+
 def _windows(bitmap: np.ndarray, bits: int):
-    """Longest windows with their counts; a rare word's window is all padding."""
+    """Longest windows with their counts; a rare word's window is all padding.
+
+    Tasks merge equal windows before they hand them over, so that few rows with
+    words leave Python.
+    """
     kept = np.uint64(2 ** 64 - 2 ** (64 - bits))
 
+    def found(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+        langs = batch.column("lang")
+        for part, text, lang, piece in _slices(batch):
+            # Padding alone is told apart by language.
+            size, window = np.zeros(len(text), np.int64), lang.copy()
+            for k, (key, whole) in enumerate(_runs(part.hashes, text, lang, piece)):
+                place = _place(key & kept)
+                marked = (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+                longer = np.flatnonzero(whole & marked & (size[:len(key)] == k))
+                size[longer], window[longer] = k + 1, key[longer]
+            keys, at, n = np.unique(window, return_index=True, return_counts=True)
+            # Words and the gaps between them are the elements of one string array.
+            edges = np.append(np.stack((part.starts, part.ends), axis=1).ravel(), len(part.data)).astype(np.int32)
+            strings = pa.StringArray.from_buffers(
+                len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(part.data)))
+            columns = [strings.take(pa.array(2 * (at + k), mask=size[at] <= k)).fill_null("") for k in range(LONGEST)]
+            yield keys, pa.RecordBatch.from_arrays([langs.take(pa.array(text[at])), *columns, pa.array(n)],
+                                                   names=["lang", *WORDS, "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs = batch.column("lang")
-            for part, text, *where in _slices(batch):
-                size, window = np.zeros(len(text), np.int64), np.zeros(len(text), np.uint64)
-                for k, (key, whole) in enumerate(_runs(part.hashes, text, *where)):
-                    place = _place(key & kept)
-                    marked = (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-                    longer = np.flatnonzero(whole & marked & (size[:len(key)] == k))
-                    size[longer], window[longer] = k + 1, key[longer]
-                # Padding alone is told apart by language.
-                lang = langs.take(pa.array(text)).dictionary_encode()
-                window = np.where(size > 0, window, lang.indices.to_numpy().astype(np.uint64))
-                _, at, n = np.unique(window, return_index=True, return_counts=True)
-                # Words and the gaps between them are the elements of one string array.
-                edges = np.append(np.stack((part.starts, part.ends), axis=1).ravel(), len(part.data)).astype(np.int32)
-                strings = pa.StringArray.from_buffers(
-                    len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(part.data)))
-                columns = [strings.take(pa.array(2 * (at + k), mask=size[at] <= k)).fill_null("")
-                           for k in range(LONGEST)]
-                yield pa.RecordBatch.from_arrays([lang.dictionary.take(lang.indices.take(pa.array(at))), *columns,
-                                                  pa.array(n)], names=["lang", *WORDS, "n"])
+        parts, waiting = [], 0
+
+        def sent(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for start in range(0, len(rows), ROWS_SENT):
+                yield rows.slice(start, ROWS_SENT)
+
+        for part in (part for batch in batches for part in found(batch)):
+            parts.append(part)
+            waiting += len(part[0])
+            if waiting >= WINDOWS_HELD:
+                parts = [_merged(parts)]
+                if 2 * len(parts[0][0]) > WINDOWS_HELD:
+                    yield from sent(parts.pop()[1])
+                waiting = sum(len(keys) for keys, _ in parts)
+        if parts:
+            yield from sent(_merged(parts)[1])
     return run
 
 

@@ -6,10 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from sensorframe.llm import blocks
-from sensorframe.llm.collocations import collocations, phrase_counts
+from sensorframe.llm.collocations import BITMAP_BITS, _windows, collocations, phrase_counts
 
 SCHEMA = "doc_id long, text string, lang string, words string, n int"
 
@@ -87,3 +89,11 @@ def test_scores_beyond_64_bits(spark, monkeypatch):
 def test_no_phrases(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert collocations(empty).collect() == [] and collocations(table(spark, [("a b", None)])).collect() == []
+
+
+def test_tasks_merge_equal_windows():
+    frequent = np.full(1 << BITMAP_BITS - 6, 2 ** 64 - 1, np.uint64)
+    batch = pa.record_batch({"text": ["a b c"] * 3, "lang": ["en", "en", "fr"]})
+    rows = [tuple(r.values()) for out in _windows(frequent, 64)(iter([batch] * 4)) for r in out.to_pylist()]
+    assert sorted(rows) == sorted((lang, *words, "", "", n) for lang, n in (("en", 8), ("fr", 4))
+                                  for words in (("a", "b", "c"), ("b", "c", ""), ("c", "", "")))
