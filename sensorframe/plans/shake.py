@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorframe.config import run_dir
+from sensorframe.config import ensure_checkpoint_dir, run_dir
 from sensorframe.functions.columns import hash_below, is_valid
 from sensorframe.operators.metrics import cluster_agreement
 from sensorframe.operators.ordering import row_index
@@ -210,6 +210,9 @@ def shake_spectral_tree(spark: SparkSession, base: str) -> DataFrame:
     rows with k divisible by 5 are held out. Predictions are written as
     JSON lines and returned."""
     spec = spectral_features(spark, base).withColumn("label", F.col("class").cast("double"))
+    # Fitting reads its rows several times; the transforms run once.
+    ensure_checkpoint_dir(spark)
+    spec = spec.select("class", "k", "label", "xa", "ya", "za").checkpoint()
     spec = VectorAssembler(inputCols=["xa", "ya", "za"], outputCol="features").transform(spec)
     held = (F.col("k") % 5) == 0
     model = _tree().fit(spec.where(~held))
