@@ -77,12 +77,15 @@ def topic_classifier(spark: SparkSession, base: str, hidden: int = 512,
                                               binary=True)
     words = F.transform(F.coalesce(F.col("tokens"), F.array().cast("array<int>")),
                         lambda t: t.cast("string"))
-    data = cv.transform(wires.withColumn("words", words)).withColumn(
-        "label", F.col("topic").cast("double")).persist()
+    # Small files of many wires would leave most cores without work in every pass.
+    spread = wires.select("wire_id", "topic", words.alias("words")).repartition(spark.sparkContext.defaultParallelism)
+    data = cv.transform(spread).select(
+        "wire_id", "topic", "features", F.col("topic").cast("double").alias("label")).persist()
     test = hash_below("wire_id", 0.2, 42)
     n_topics = 46
+    # Rows of a block are multiplied at once; every block adds up a gradient of all weights.
     net = MultilayerPerceptronClassifier(layers=[len(vocab), hidden, n_topics], maxIter=max_iter,
-                                         seed=1, blockSize=32)
+                                         seed=1, blockSize=128)
     model = net.fit(data.where(~test))
     return model.transform(data.where(test)).select(
         "wire_id", "topic", F.col("prediction").cast("int").alias("prediction"))

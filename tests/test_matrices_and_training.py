@@ -104,3 +104,18 @@ def test_training_goes_on_where_it_stopped(spark, tmp_path):
     weights = minibatch.last_weights(spark, f"{tmp_path}/parts")[1]
     found = minibatch.class_chances(weights, [4, 16, 2], x)[-1].argmax(axis=1)
     assert (found == [r[1] for r in rows]).mean() > 0.9
+
+
+def test_topic_network_trains_on_all_cores(spark, sf0001, monkeypatch):
+    from sensorframe.plans import topics
+
+    parts = []
+
+    class Network(topics.MultilayerPerceptronClassifier):
+        def fit(self, rows):
+            parts.append(rows.rdd.getNumPartitions())
+            return super().fit(rows)
+
+    monkeypatch.setattr(topics, "MultilayerPerceptronClassifier", Network)
+    assert topics.topic_classifier(spark, sf0001, hidden=4, max_iter=1).count()
+    assert parts == [spark.sparkContext.defaultParallelism]
