@@ -37,9 +37,9 @@ def figures(samples: str = "samples") -> list[Column]:
         steps = F.filter(F.zip_with(ordered, after, lambda a, b: F.when(b["n"] == a["n"] + 1, b[axis] - a[axis])),
                          is_valid)
         values = F.filter(F.transform(ordered, lambda s: s[axis]), is_valid)
-        squares = mean(F.transform(values, lambda v: v * v))
+        variance = mean(F.transform(values, lambda v: v * v)) - mean(values) ** 2
         return [F.log(mean(F.transform(steps, lambda d: d * d)) + TINY).alias(f"rough_{axis}"),
-                F.log(F.greatest(squares - mean(values) ** 2, F.lit(0.0)) + TINY).alias(f"strong_{axis}")]
+                F.log(F.when(variance < 0, F.lit(0.0)).otherwise(variance) + TINY).alias(f"strong_{axis}")]
 
     return [figure for axis in AXES for figure in described(axis)]
 
