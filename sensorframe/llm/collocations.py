@@ -169,6 +169,18 @@ def _windows(bitmap: np.ndarray, bits: int):
     return run
 
 
+def _counted_windows(docs: DataFrame, least: int) -> DataFrame:
+    """Windows with their counts, merged within each task.
+
+    Every task hands over each window that it meets. There are more of them in
+    more text, so tasks must not become more as well: each core runs one.
+    """
+    bitmap, bits = _frequent(docs, least)
+    columns = ", ".join(f"{w} string" for w in WORDS)
+    return (docs.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+            .mapInArrow(_windows(bitmap, bits), f"lang string, {columns}, n long"))
+
+
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """Count all phrases of one to five words that occur ``least`` times in a language.
 
@@ -176,9 +188,7 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     the language, whatever their number.
     """
     docs = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
-    columns = ", ".join(f"{w} string" for w in WORDS)
-    windows = (docs.mapInArrow(_windows(*_frequent(docs, least)), f"lang string, {columns}, n long")
-               .groupBy("lang", *WORDS).agg(F.sum("n").alias("n")))
+    windows = _counted_windows(docs, least).groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
     totals = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), F.grouping_id().alias("summed"))
     # Columns that ROLLUP summed over are null; those that end in padding repeat a shorter phrase.
     words = F.filter(F.array(*WORDS), lambda w: w.isNotNull())

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from sensorframe.llm import blocks
-from sensorframe.llm.collocations import BITMAP_BITS, _windows, collocations, phrase_counts
+from sensorframe.llm.collocations import BITMAP_BITS, _counted_windows, _windows, collocations, phrase_counts
 
 SCHEMA = "doc_id long, text string, lang string, words string, n int"
 
@@ -97,3 +97,12 @@ def test_tasks_merge_equal_windows():
     rows = [tuple(r.values()) for out in _windows(frequent, 64)(iter([batch] * 4)) for r in out.to_pylist()]
     assert sorted(rows) == sorted((lang, *words, "", "", n) for lang, n in (("en", 8), ("fr", 4))
                                   for words in (("a", "b", "c"), ("b", "c", ""), ("c", "", "")))
+
+
+def test_windows_grow_no_faster_than_text(spark, rows):
+    cores = spark.sparkContext.defaultParallelism
+    docs = table(spark, [(text or "", lang or "und") for text, lang in rows]).select("text", "lang")
+    few = _counted_windows(docs.repartition(cores), 50)
+    distinct = few.drop("n").distinct().count()
+    many = _counted_windows(docs.repartition(10 * cores), 50)
+    assert distinct < many.count() <= cores * distinct and many.rdd.getNumPartitions() == cores
