@@ -119,3 +119,40 @@ def test_topic_network_trains_on_all_cores(spark, sf0001, monkeypatch):
     monkeypatch.setattr(topics, "MultilayerPerceptronClassifier", Network)
     assert topics.topic_classifier(spark, sf0001, hidden=4, max_iter=1).count()
     assert parts == [spark.sparkContext.defaultParallelism]
+
+
+def test_large_forests_grow_in_parts_on_all_cores(spark, sf0001, monkeypatch):
+    from sensorframe.plans import cardio
+
+    fits = []
+
+    class Forest(cardio.RandomForestClassifier):
+        def fit(self, rows):
+            fits.append((self.getMaxDepth(), self.getNumTrees(), self.getSeed(), rows.rdd.getNumPartitions()))
+            return self._set(numTrees=2).__class__.__base__.fit(self, rows)
+
+    monkeypatch.setattr(cardio, "RandomForestClassifier", Forest)
+    for other in ("_svm", "_mlp"):
+        monkeypatch.setattr(cardio, other, Forest(numTrees=2, maxDepth=1).fit)
+    monkeypatch.setattr(cardio, "ROWS_PER_TASK", read_table(spark, sf0001, "cardio_records").count() // 2, raising=False)
+    assert cardio.cardio_model_comparison(spark, sf0001).count() == 8
+    deep = [trees for depth, trees, _, _ in fits if depth == 10]
+    assert sum(deep) == 2000 and max(deep) <= 200
+    assert len({seed for depth, _, seed, _ in fits if depth == 10}) == len(deep) // 2
+    assert min(tasks for *_, tasks in fits) > 1
+
+
+def test_forest_in_parts_votes_like_one(spark):
+    from pyspark.ml.classification import RandomForestClassifier
+
+    from sensorframe.operators.models import assemble, forest_predictions
+
+    rng = np.random.default_rng(2)
+    rows = [(n, *map(float, x), float(x[0] > 0.3) + float(x[1] > 0.6)) for n, x in enumerate(rng.random((600, 2)))]
+    data = assemble(spark.createDataFrame(rows, "id int, a double, b double, label double"), ["a", "b"]).persist()
+    forest = RandomForestClassifier(numTrees=7, maxDepth=4, seed=3)
+    single = {r.id: r.prediction for r in forest.fit(data).transform(data).collect()}
+    assert {r.id: r.prediction for r in forest_predictions(forest, data, data).collect()} == single
+    parts = forest_predictions(forest, data, data, at_once=3)
+    assert parts.columns == [*data.columns, "prediction"]
+    assert parts.filter("prediction = label").count() > 570
